@@ -81,8 +81,8 @@ def layout(path: Column | str) -> Column:
     """``schema_first`` if the type segment precedes ``y=``, ``date_first`` if ``y=`` comes
     first, else null."""
     p = as_col(path)
-    t_pos = F.regexp_instr(p, _TYPE_SEGMENT)
-    y_pos = F.regexp_instr(p, _DATE_SEGMENT)
+    t_pos = F.regexp_instr(p, F.lit(_TYPE_SEGMENT))
+    y_pos = F.regexp_instr(p, F.lit(_DATE_SEGMENT))
     return (
         F.when((t_pos > 0) & (y_pos > 0) & (t_pos < y_pos), F.lit("schema_first"))
         .when((t_pos > 0) & (y_pos > 0) & (y_pos < t_pos), F.lit("date_first"))
@@ -104,6 +104,6 @@ def neutral_path(path: Column | str) -> Column:
     p = slashes(path)
     seg = F.regexp_extract(p, _TYPE_SEGMENT, 0)
     seg = F.regexp_replace(seg, r"^/", "")
-    rest = F.regexp_replace(p, r"(^|/)(?:eventType|entityType)=[^/]*", "")
-    rest = F.regexp_replace(rest, r"^/", "")
+    rest = F.regexp_replace(p, r"^(?:eventType|entityType)=[^/]*/?", "")
+    rest = F.regexp_replace(rest, r"/(?:eventType|entityType)=[^/]*", "")
     return F.concat_ws("\u0000", rest, seg)
