@@ -99,17 +99,19 @@ def field(raw: Column | str, path: str | None, literal: bool = False) -> Column:
     return F.try_variant_get(first, rest, "variant")
 
 
+_KINDS = F.create_map(
+    F.lit("STR"), F.lit("string"), F.lit("BOO"), F.lit("boolean"), F.lit("OBJ"), F.lit("object"),
+    F.lit("ARR"), F.lit("array"), F.lit("VOI"), F.lit("null"),
+)
+
+
 def kind(v: Column) -> Column:
-    """JSON kind of a variant value: string, number, boolean, object, array or null."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    """JSON kind of a variant value: string, number, boolean, object, array or null.
+
+    The variant's schema is computed once and looked up by its first three letters.
+    """
+    prefix = F.substring(F.schema_of_variant(v), 1, 3)
+    return F.coalesce(F.when(v.isNull(), F.lit("null")), _KINDS[prefix], F.lit("number"))
 
 
 def _text(v: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions import paths, values
+from auditlake.functions.barrier import settle
 from auditlake.functions.times import utc_day
 from auditlake.operators.mapping import well_formed
 
@@ -32,12 +33,12 @@ def first_user(raw: Column) -> Column:
 def site_events(lines: DataFrame) -> DataFrame:
     """Well-formed lines of site-scope files with site, type, time and user."""
     scoped = lines.where(F.col("path").rlike(r"(?:^|/)siteLuid="))
-    return well_formed(scoped).select(
+    return settle(well_formed(scoped).select(
         paths.segment("path", "siteLuid").alias("site_luid"),
         paths.segment("path", "eventType").alias("event_type"),
         first_present_time(F.col("_raw")).alias("event_time"),
         first_user(F.col("_raw")).alias("user"),
-    ).where(F.col("event_time").isNotNull())
+    )).where(F.col("event_time").isNotNull())
 
 
 def daily_site_activity(lines: DataFrame) -> DataFrame:
@@ -64,12 +65,12 @@ def daily_active_users_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def late_arrivals(lines: DataFrame) -> DataFrame:
     """Per event type and site, lines whose time is before the hour of the file they landed in."""
-    ev = well_formed(lines).select(
+    ev = settle(well_formed(lines).select(
         paths.segment("path", "eventType").alias("event_type"),
         paths.segment("path", "siteLuid").alias("site_luid"),
         paths.path_hour("path").alias("file_hour"),
         first_present_time(F.col("_raw")).alias("t"),
-    ).where(F.col("t").isNotNull())
+    )).where(F.col("t").isNotNull())
     late = F.col("t") < F.col("file_hour")
     lag_hours = F.floor((F.unix_micros("file_hour") - F.unix_micros("t")) / F.lit(3_600_000_000)).cast("bigint")
     return ev.groupBy("event_type", "site_luid").agg(

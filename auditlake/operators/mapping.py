@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions import values
+from auditlake.functions.barrier import settle, settled_column
 from auditlake.functions.paths import as_col, segment
 
 
@@ -117,10 +118,14 @@ def _source_value(raw: Column, path: Column, inp: Input, spec: str | None,
 
 
 def well_formed(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Non-blank lines holding one JSON object, with the parsed object as ``_raw``."""
+    """Non-blank lines holding one JSON object, with the parsed object as ``_raw``.
+
+    The parse sits below an evaluation boundary, so it runs once per line however many
+    columns and filters read it.
+    """
     return (
         lines.where(~values.is_blank(line_col))
-        .withColumn("_raw", values.parse_object(line_col))
+        .select("*", settled_column(values.parse_object(line_col), "_raw"))
         .where(F.col("_raw").isNotNull())
     )
 
@@ -156,8 +161,8 @@ def unify_events(lines: DataFrame, mapping: Mapping, keep: tuple[str, ...] = ())
             )
         staged.append(v.alias(f"_v{n}"))
     step1 = parsed.select(*keep, *staged)
-    step2 = step1.select(*keep, *[values.kind(F.col(f"_v{n}")).alias(f"_k{n}") for n in range(len(staged))],
-                         *[f"_v{n}" for n in range(len(staged))])
+    step2 = settle(step1.select(*keep, *[f"_v{n}" for n in range(len(staged))],
+                                *[values.kind(F.col(f"_v{n}")).alias(f"_k{n}") for n in range(len(staged))]))
     out = [
         values.typed(F.col(f"_v{n}"), type_name, F.col(f"_k{n}")).cast(values.spark_type(type_name)).alias(name)
         for n, (name, type_name) in enumerate(mapping.columns)

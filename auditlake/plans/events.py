@@ -14,11 +14,11 @@ from auditlake.operators import activity, jobs, presets, schema
 from auditlake.operators.mapping import Mapping, matches_source, read_mappings, unify_events
 from auditlake.operators.sinks import write_parquet
 from auditlake.session import run_folder
-from auditlake.sources.tables import read_table
+from auditlake.sources.tables import read_spread, read_table
 
 
 def event_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "event_lines")
+    return read_spread(spark, root, "event_lines")
 
 
 def scoped_lines(lines: DataFrame, mapping: Mapping) -> DataFrame:
