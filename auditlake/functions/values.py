@@ -99,10 +99,8 @@ def field(raw: Column | str, path: str | None, literal: bool = False) -> Column:
     return F.try_variant_get(first, rest, "variant")
 
 
-_KINDS = F.create_map(
-    F.lit("STR"), F.lit("string"), F.lit("BOO"), F.lit("boolean"), F.lit("OBJ"), F.lit("object"),
-    F.lit("ARR"), F.lit("array"), F.lit("VOI"), F.lit("null"),
-)
+# JSON kinds by the first three letters of a variant's schema name.
+_KIND_PREFIXES = (("STR", "string"), ("BOO", "boolean"), ("OBJ", "object"), ("ARR", "array"), ("VOI", "null"))
 
 
 def kind(v: Column) -> Column:
@@ -111,7 +109,8 @@ def kind(v: Column) -> Column:
     The variant's schema is computed once and looked up by its first three letters.
     """
     prefix = F.substring(F.schema_of_variant(v), 1, 3)
-    return F.coalesce(F.when(v.isNull(), F.lit("null")), _KINDS[prefix], F.lit("number"))
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_PREFIXES for x in pair])
+    return F.coalesce(F.when(v.isNull(), F.lit("null")), kinds[prefix], F.lit("number"))
 
 
 def _text(v: Column) -> Column:
