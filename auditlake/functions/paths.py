@@ -53,6 +53,11 @@ def typed_segment(path: Column | str, key: str) -> Column:
     return segment(path, key)
 
 
+def _digits(p: Column, key: str) -> Column:
+    """The first ``key=`` segment's value as an int when it is all digits, else null."""
+    return F.regexp_extract(p, r"(?:^|/)" + key + r"=(\d+)(?:/|$)", 1).try_cast("int")
+
+
 def path_hour(path: Column | str) -> Column:
     """Hour of the path as a UTC timestamp from its y=, m=, d=, h= segments.
 
@@ -60,21 +65,8 @@ def path_hour(path: Column | str) -> Column:
     impossible date gives null.
     """
     p = as_col(path)
-    y = segment(p, "y").try_cast("int")
-    m = segment(p, "m").try_cast("int")
-    d = segment(p, "d").try_cast("int")
-    h_text = segment(p, "h")
-    h = F.when(h_text.isNull(), F.lit(0)).otherwise(h_text.try_cast("int"))
-    digits = (
-        segment(p, "y").rlike(r"^\d+$")
-        & segment(p, "m").rlike(r"^\d+$")
-        & segment(p, "d").rlike(r"^\d+$")
-        & (h_text.isNull() | h_text.rlike(r"^\d+$"))
-    )
-    return F.when(
-        digits,
-        F.try_make_timestamp(y, m, d, h, F.lit(0), F.lit(0), F.lit("UTC")),
-    )
+    h = F.when(p.rlike(r"(?:^|/)h="), _digits(p, "h")).otherwise(F.lit(0))
+    return F.try_make_timestamp(_digits(p, "y"), _digits(p, "m"), _digits(p, "d"), h, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def layout(path: Column | str) -> Column:

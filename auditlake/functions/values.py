@@ -127,8 +127,9 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def to_timestamp(v: Column, k: Column | None = None) -> Column:
-    k = kind(v) if k is None else k
-    return F.when(k == "string", iso_timestamp(_text(v)))
+    """Only text can match the ISO pattern (numbers, booleans and JSON text of objects never
+    do), so the value's kind is not needed."""
+    return iso_timestamp(_text(v))
 
 
 def to_bigint(v: Column, k: Column | None = None) -> Column:
@@ -164,8 +165,13 @@ def to_boolean(v: Column, k: Column | None = None) -> Column:
 
 
 def to_text(v: Column, k: Column | None = None) -> Column:
-    k = kind(v) if k is None else k
-    return F.when(k == "string", _text(v)).when(k != "null", F.to_json(v))
+    """A variant cast to text is the string itself for text, and JSON text otherwise."""
+    return _text(v)
+
+
+def needs_kind(type_name: str | None) -> bool:
+    """Whether typing to this declared type reads the value's JSON kind."""
+    return spark_type(type_name) in ("bigint", "double", "boolean")
 
 
 def typed(v: Column, type_name: str | None, k: Column | None = None) -> Column:

@@ -161,10 +161,12 @@ def unify_events(lines: DataFrame, mapping: Mapping, keep: tuple[str, ...] = ())
             )
         staged.append(v.alias(f"_v{n}"))
     step1 = parsed.select(*keep, *staged)
+    kinds = [n for n, (_, t) in enumerate(mapping.columns) if values.needs_kind(t)]
     step2 = settle(step1.select(*keep, *[f"_v{n}" for n in range(len(staged))],
-                                *[values.kind(F.col(f"_v{n}")).alias(f"_k{n}") for n in range(len(staged))]))
+                                *[values.kind(F.col(f"_v{n}")).alias(f"_k{n}") for n in kinds]))
     out = [
-        values.typed(F.col(f"_v{n}"), type_name, F.col(f"_k{n}")).cast(values.spark_type(type_name)).alias(name)
+        values.typed(F.col(f"_v{n}"), type_name, F.col(f"_k{n}") if n in kinds else None)
+        .cast(values.spark_type(type_name)).alias(name)
         for n, (name, type_name) in enumerate(mapping.columns)
     ]
     return step2.select(*keep, *out)

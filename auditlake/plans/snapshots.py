@@ -31,14 +31,24 @@ def entity_types(parts: DataFrame) -> list[str]:
     return sorted(r["entity_type"] for r in parts.select("entity_type").distinct().collect())
 
 
+def stage_entity_records(spark: SparkSession, root: str, out: str, parts: DataFrame | None = None) -> str:
+    """Write the selected records once, partitioned by entity type, so each entity table
+    reads only its own partition."""
+    parts = parts if parts is not None else selected_parts(spark, root)
+    return write_parquet(entity_records(spark, root, parts), f"{out}/_records", partition_by=["entity_type"])
+
+
 def write_entity_tables(spark: SparkSession, root: str, out: str, parts: DataFrame | None = None) -> dict[str, str]:
     """Write one Parquet table per entity type plus the snapshot manifest; returns paths."""
     parts = parts if parts is not None else selected_parts(spark, root)
     snapshots.check_readable(parts)
-    recs = entity_records(spark, root, parts)
+    staged = stage_entity_records(spark, root, out, parts)
+    records = spark.read.parquet(staged)
+    columns = snapshots.infer_entity_columns(records)
     written = {}
-    for entity in entity_types(parts):
-        written[entity] = write_parquet(entity_table(recs.where(F.col("entity_type") == entity)), f"{out}/{entity}")
+    for entity, cols in sorted(columns.items()):
+        one = records.where(F.col("entity_type") == entity)
+        written[entity] = write_parquet(snapshots.typed_records(one, cols), f"{out}/{entity}")
     write_parquet(selection.snapshot_manifest(parts.where("readable")), f"{out}/_manifest")
     return written
 
@@ -52,7 +62,7 @@ def transform_entity_snapshots(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "snapshots")
     parts = selected_parts(spark, root)
     write_entity_tables(spark, root, out, parts)
-    return entity_records(spark, root, parts).select("entity_type", "site_luid", "record_id", "record")
+    return spark.read.parquet(f"{out}/_records").select("entity_type", "site_luid", "record_id", "record")
 
 
 def normalize_types(spark: SparkSession, root: str, entity: str = "users") -> DataFrame:
