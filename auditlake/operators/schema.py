@@ -36,7 +36,8 @@ def infer_schema(lines: DataFrame, partition_field: str = "eventType", with_keys
     position 0; the other keys follow in ascending binary order. A key is ``datetime`` when it
     has at least one non-null, non-blank value and every such value is ISO 8601 text with ``T``;
     otherwise ``string``. Keys equal but for case get ``_2``, ``_3``... in order.
-    ``types_seen`` counts the path types whose lines carry the key. ``with_keys`` adds the
+    ``types_seen`` counts the path types whose lines carry the key in the record (for the
+    partition field too; 0 when no record carries it). ``with_keys`` adds the
     source ``key`` of each field.
     """
     ev = _typed_event_lines(lines, partition_field)
@@ -51,14 +52,15 @@ def infer_schema(lines: DataFrame, partition_field: str = "eventType", with_keys
     )
     keys = per_type.groupBy("key").agg(
         F.max("_any").alias("_any"), F.min("_all_ts").alias("_all_ts"), F.count(F.lit(1)).alias("types_seen"))
-    all_types = ev.select(F.count_distinct("_ptype").alias("n"))
     others = keys.where(F.col("key") != partition_field).select(
         "key", F.col("key").alias("field"),
         F.when((F.col("_any") == 1) & (F.col("_all_ts") == 1), F.lit("datetime")).otherwise(F.lit("string")).alias("type"),
         "types_seen",
     )
-    part = all_types.select(F.lit(partition_field).alias("key"), F.lit(partition_field).alias("field"), F.lit("string").alias("type"),
-                            F.col("n").alias("types_seen"))
+    spark = lines.sparkSession
+    part_seen = keys.where(F.col("key") == partition_field).select("types_seen")
+    part = spark.createDataFrame([(partition_field, partition_field, "string")], "key string, field string, type string") \
+        .crossJoin(part_seen.agg(F.coalesce(F.max("types_seen"), F.lit(0)).alias("types_seen")))
     w_pos = Window.orderBy("field")
     w_case = Window.partitionBy(F.lower("field")).orderBy("field")
     ranked = (

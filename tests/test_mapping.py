@@ -67,7 +67,7 @@ def test_infer_schema_types_and_case_collisions(spark):
         (f"{D}/eventType=B/a.txt", '{"mixed": "soon", "a.b": 1}'),
     ])
     got = {r.field: (r.position, r.type, r.types_seen) for r in infer_schema(lines).collect()}
-    assert got["eventType"] == (0, "string", 2)
+    assert got["eventType"] == (0, "string", 0)  # no record carries an eventType key
     assert got["when"][1] == "datetime" and got["when"][2] == 2
     assert got["mixed"][1] == "string" and got["n"][1] == "string" and got["blank"][1] == "string"
     assert "a.b" in got and "name_2" in got and got["Name"][0] < got["name_2"][0]
