@@ -72,6 +72,16 @@ def parse_object(line: Column | str) -> Column:
     )
 
 
+def is_object_line(line: Column | str) -> Column:
+    """True where a line holds one well-formed JSON object.
+
+    A check only: the keys are read and the values skipped, which is cheaper than parsing.
+    """
+    c = as_col(line)
+    return (F.trim(c).endswith(F.lit("}")) & F.ltrim(c).startswith(F.lit("{"))
+            & F.json_object_keys(c).isNotNull())
+
+
 def key_path(path: str) -> list[str]:
     """Steps of a dotted source path; each step is one object key."""
     return [p for p in path.split(".")]

@@ -16,7 +16,7 @@ def validate_event_lines(lines: DataFrame) -> DataFrame:
     ``file_failed`` row per file holding such a line (a strict read fails that file)."""
     bad = (
         lines.where(~values.is_blank("line"))
-        .where(values.parse_object("line").isNull())
+        .where(~values.is_object_line("line"))
         .select("path", F.col("line_no").cast("int").alias("line_no"), F.lit("malformed").alias("reason"))
     )
     failed = bad.select("path").distinct().select(
