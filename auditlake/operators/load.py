@@ -180,7 +180,11 @@ def high_water_mark(load_marks: DataFrame) -> DataFrame:
 
 
 def table_max(df: DataFrame | None, column: str):
-    """``MAX(column)`` of a target; None for a missing table, column or all-null column."""
+    """``MAX(column)`` of a target; None for a missing table, column or all-null column.
+
+    Loads record the maximum they wrote in the commit, so this scan is the fallback; with
+    Parquet aggregate pushdown it reads only file footers.
+    """
     if df is None or column not in df.columns:
         return None
     return df.agg(F.max(column).alias("m")).collect()[0]["m"]
@@ -248,7 +252,10 @@ def load_append(df: DataFrame, table: Table, increment_field: str, strict: bool
     strict mode."""
     data = normalize_types(df)
     stored = table.read()
-    last = mark if mark is not None else (table_max(stored, increment_field) if use_table_max else None)
+    last = mark
+    if last is None and use_table_max and stored is not None:
+        committed = table.current().marks.get("increment_max")
+        last = committed if committed is not None else table_max(stored, increment_field)
     if stored is None and mark is None:
         c = table.write_version(data, "append", {"increment_max": _text(table_max(data, increment_field))}, False)
         return {"table_key": table.key, "action": "loaded", "rows_written": table.read(c).count(), "version": c.version}
