@@ -17,7 +17,7 @@ WITH ev AS (
     json_extract_string(line, '$."projectLuid"') AS projectLuid,
     json_extract_string(line, '$."projectOwnerLuid"') AS projectOwnerLuid
   FROM event_lines
-  WHERE regexp_matches('/' || path, '/eventType=(background_job|bridge_job)/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND json_valid(line) AND json_type(line) = 'OBJECT'
+  WHERE regexp_matches('/' || path, '/eventType=(background_job|bridge_job)/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 ), imp AS (
   SELECT *, lower(jobLuid) AS job, lower(eventState) AS s,
     CASE WHEN objType IS NULL AND args IS NOT NULL AND jobType IN ('CreateExtracts', 'EncryptExtracts', 'EnqueueDataAlerts', 'MaterializeViews', 'RefreshExtracts')

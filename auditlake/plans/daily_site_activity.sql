@@ -5,7 +5,7 @@ WITH l AS (
   SELECT '/' || path AS p, line FROM event_lines
   WHERE regexp_matches('/' || path, '/siteLuid=')
     AND NOT regexp_full_match(line, '\s*')
-    AND json_valid(line) AND json_type(line) = 'OBJECT'
+    AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 ), k AS (
   SELECT p, line,
     CASE WHEN json_exists(line, '$.eventTime') THEN CASE WHEN json_type(line, '$.eventTime') = 'VARCHAR' THEN json_extract_string(line, '$.eventTime') END

@@ -50,7 +50,7 @@ WITH t AS (
     NULL::VARCHAR AS "poolId",
     NULL::VARCHAR AS "poolName"
   FROM event_lines
-  WHERE regexp_matches('/' || path, '/eventType=background_job/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND json_valid(line) AND json_type(line) = 'OBJECT'
+  WHERE regexp_matches('/' || path, '/eventType=background_job/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 UNION ALL
   SELECT
     CASE WHEN json_type(line, '$."eventTime"') = 'VARCHAR' AND regexp_full_match(regexp_replace(regexp_replace(trim(json_extract_string(line, '$."eventTime"')), '(\.[0-9]{6})[0-9]+', '\1'), ',([0-9])', '.\1'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?') THEN try_cast(CASE WHEN regexp_matches(regexp_replace(regexp_replace(trim(json_extract_string(line, '$."eventTime"')), '(\.[0-9]{6})[0-9]+', '\1'), ',([0-9])', '.\1'), '(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN regexp_replace(regexp_replace(trim(json_extract_string(line, '$."eventTime"')), '(\.[0-9]{6})[0-9]+', '\1'), ',([0-9])', '.\1') ELSE regexp_replace(regexp_replace(trim(json_extract_string(line, '$."eventTime"')), '(\.[0-9]{6})[0-9]+', '\1'), ',([0-9])', '.\1') || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS "eventTime",
@@ -102,7 +102,7 @@ UNION ALL
     json_extract_string(line, '$."poolId"') AS "poolId",
     json_extract_string(line, '$."poolName"') AS "poolName"
   FROM event_lines
-  WHERE regexp_matches('/' || path, '/eventType=bridge_job/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND json_valid(line) AND json_type(line) = 'OBJECT'
+  WHERE regexp_matches('/' || path, '/eventType=bridge_job/') AND NOT regexp_full_match(line, '\s*') AND ends_with(trim(line), '}') AND starts_with(ltrim(line), '{') AND CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
 )
 , mark AS (
   SELECT CASE WHEN regexp_full_match(trim(v), '[+-]?[0-9]+') THEN
