@@ -53,6 +53,7 @@ def test_replicate_copies_atomically_and_rejects_broken_parquet(spark, tmp_dir):
     os.makedirs(f"{src}/a")
     with open(f"{src}/a/ok.txt", "w") as f:
         f.write("{}\n")
+    # A deliberately broken Parquet file, made up for the test.
     with open(f"{src}/a/bad.parquet", "wb") as f:
         f.write(b"PAR1junk")
     pending = spark.createDataFrame([("a/ok.txt",), ("a/bad.parquet",), ("a/missing.txt",)], "path string")

@@ -37,6 +37,7 @@ def test_read_directory_unions_by_name(spark, tmp_dir):
         f.write("id,extra\n2.5,x\n")
     with open(f"{d}/sub/three.csv", "w") as f:
         f.write("id\n9\n")
+    # A deliberately unreadable file, made up for the test.
     with open(f"{d}/bad.parquet", "wb") as f:
         f.write(b"nope")
     out = read_directory(spark, d)
@@ -45,6 +46,7 @@ def test_read_directory_unions_by_name(spark, tmp_dir):
 
 
 def test_lookup_pages(spark):
+    # Made-up lookup pages; the second is deliberately truncated.
     pages = spark.createDataFrame([
         (1, "p", '{"sites": [{"siteUUID": "", "siteLuid": "L", "name": "n", "storageUsed": 5, '
                  '"instance": {"z": 1, "a": [1]}, "tags": ["t"]}, {"name": "no id"}]}'),

@@ -15,6 +15,7 @@ def write(path, text):
 def test_restart_resumes_without_repeats(spark, tmp_dir):
     src = f"{tmp_dir}/lake"
     d1 = f"{src}/pod=a/siteLuid=s/y=2026/m=03/d=01/h=00/eventType=background_job/f1.txt"
+    # Made-up event lines for the test, one of them deliberately truncated.
     write(d1, '{"eventTime":"2026-03-01T00:00:00Z","jobLuid":"A","eventState":"Queued"}\n\n{"bad":\n'
               '{"eventTime":"2026-03-01T00:00:00Z","jobLuid":"A","eventState":"Queued"}\n')
     m = presets.background_jobs()
