@@ -218,16 +218,8 @@ def replicate(pending: DataFrame, src_root: str, dst_root: str, retries: int = 1
                 status, error = "failed", None
                 for _ in range(retries + 1):
                     try:
-                        with src_fs.open_input_stream(f"{src_base}/{rel}") as f:
-                            data = f.read()
-                        if rel.lower().endswith(".parquet") and (len(data) < 8 or data[:4] != b"PAR1" or data[-4:] != b"PAR1"):
-                            raise ValueError("not a complete Parquet file")
-                        target = f"{dst_base}/{rel}"
-                        dst_fs.create_dir(os.path.dirname(target), recursive=True)
-                        tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-                        with dst_fs.open_output_stream(tmp) as g:
-                            g.write(data)
-                        dst_fs.move(tmp, target)
+                        _copy_one(src_fs, f"{src_base}/{rel}", dst_fs, f"{dst_base}/{rel}",
+                                  rel.lower().endswith(".parquet"))
                         status, error = "copied", None
                         break
                     except Exception as exc:
@@ -242,6 +234,37 @@ def replicate(pending: DataFrame, src_root: str, dst_root: str, retries: int = 1
     return work.mapInArrow(copy_batches, "path string, status string, error string")
 
 
+COPY_CHUNK = 8 << 20
+
+
+def _copy_one(src_fs, src: str, dst_fs, target: str, parquet: bool) -> None:
+    """Stream one file to a temporary name beside its target in fixed-size chunks, check the
+    Parquet magic at both ends when asked, then rename it into place."""
+    dst_fs.create_dir(os.path.dirname(target), recursive=True)
+    tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+    head, tail, size = b"", b"", 0
+    try:
+        with src_fs.open_input_stream(src) as f, dst_fs.open_output_stream(tmp) as g:
+            while True:
+                chunk = f.read(COPY_CHUNK)
+                if not chunk:
+                    break
+                if len(head) < 4:
+                    head = (head + chunk)[:4]
+                tail = (tail + chunk)[-4:]
+                size += len(chunk)
+                g.write(chunk)
+        if parquet and (size < 8 or head != b"PAR1" or tail != b"PAR1"):
+            raise ValueError("not a complete Parquet file")
+        dst_fs.move(tmp, target)
+    except Exception:
+        try:
+            dst_fs.delete_file(tmp)
+        except Exception:
+            pass
+        raise
+
+
 def run_outcome(results: DataFrame) -> DataFrame:
     """``success`` when no copy failed, else ``degraded``; with per-status counts."""
     return results.agg(

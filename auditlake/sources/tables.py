@@ -23,34 +23,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total stored size under a path (one metadata call to the file system)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table whose rows cost much CPU each (raw JSON lines), spread over all cores.
 
-    A table smaller than one scan wave (``maxPartitionBytes`` times the default parallelism)
-    may sit in fewer row groups than there are cores, leaving most of them idle while one
-    task parses everything. Only then are its rows dealt round-robin to every core; a larger
-    table already scans as at least one split per core and is read as it is, with no shuffle.
+    A table that plans into fewer scan splits than there are cores (a small table, often one
+    row group) would leave most cores idle while one task parses everything. Only then are
+    its rows dealt round-robin to every core. A large table already scans as at least one
+    split per core and is read as it is, with no shuffle; the check reuses the scan's own file
+    listing, so it costs no extra storage calls.
     """
-    path = table_path(root, name)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(root, name))
     cores = spark.sparkContext.defaultParallelism
-    wave = _bytes_conf(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")) * cores
-    if stored_bytes(spark, path) < wave:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def _bytes_conf(text: str) -> int:
-    t = str(text).strip().lower().rstrip("b")
-    mult = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in mult:
-        return int(float(t[:-1]) * mult[t[-1]])
-    return int(t)
