@@ -65,3 +65,43 @@ def test_lookup_pages(spark):
     got = [(r.userLuid, r.siteLuid, r.siteRole, r.linkRoles, r.email) for r in m.collect()]
     assert got == [("u1", "s1", "Creator", "[]", " A@B "), ("u1", "", "Viewer", "[]", " A@B "),
                    ("u2", None, None, "[]", None), ("", None, None, '[{"k":1}]', None)]
+
+
+def test_list_files_and_edges_match_the_files(spark, tmp_dir):
+    from auditlake.sources.catalog import file_edges, list_files
+
+    root = f"{tmp_dir}/lake"
+    base = f"{root}/pod=p/siteLuid=007/y=2026/m=03/d=01/h=02/entityType=users"
+    os.makedirs(base)
+    spark.createDataFrame([(1, "a")], "id long, name string").coalesce(1).write.parquet(f"{tmp_dir}/pq")
+    part = [f for f in os.listdir(f"{tmp_dir}/pq") if f.endswith(".parquet")][0]
+    os.rename(f"{tmp_dir}/pq/{part}", f"{base}/part-0.parquet")
+    # A deliberately truncated part, made up for the test.
+    with open(f"{base}/part-1.parquet", "wb") as f:
+        f.write(b"PAR1x")
+    got = {r.path: r for r in file_edges(list_files(spark, root), root).collect()}
+    good = got["pod=p/siteLuid=007/y=2026/m=03/d=01/h=02/entityType=users/part-0.parquet"]
+    bad = got["pod=p/siteLuid=007/y=2026/m=03/d=01/h=02/entityType=users/part-1.parquet"]
+    assert bytes(good.head_bytes) == b"PAR1" and bytes(good.tail_bytes) == b"PAR1"
+    assert bad.size_bytes == 5 and bytes(bad.tail_bytes) == b"AR1x"
+
+
+def test_read_snapshot_parts_skips_corrupt_parts_and_merges_columns(spark, tmp_dir):
+    from auditlake.sources.pages import read_pages
+    from auditlake.operators.snapshots import read_snapshot_parts
+
+    root = f"{tmp_dir}/lake"
+    a = f"{root}/pod=p/siteLuid=aaa/y=2026/m=03/d=01/h=02/entityType=users"
+    b = f"{root}/pod=p/siteLuid=bbb/y=2026/m=03/d=01/h=02/entityType=users"
+    spark.createDataFrame([("1", "x")], "id string, name string").coalesce(1).write.parquet(a)
+    spark.createDataFrame([("2", "y", "S")], "id string, name string, siteLuid string").coalesce(1).write.parquet(b)
+    # A deliberately corrupt part, made up for the test.
+    with open(f"{a}/part-broken.parquet", "wb") as f:
+        f.write(b"PAR1" + b"\x00" * 100)
+    rows = read_snapshot_parts(spark, [root], root).collect()
+    assert len(rows) == 2 and all(r.part_path.startswith("pod=p/") for r in rows)
+    os.makedirs(f"{root}/reference/tenant_sites/pulled=2026-03-29T06-00-00Z")
+    with open(f"{root}/reference/tenant_sites/pulled=2026-03-29T06-00-00Z/page-0.json", "w") as f:
+        f.write('{"sites": [\n {"siteUUID": "s1"}\n]}')
+    pages = read_pages(spark, f"{root}/reference").collect()
+    assert [(p.path, p.body.count("s1")) for p in pages] == [("tenant_sites/pulled=2026-03-29T06-00-00Z/page-0.json", 1)]
