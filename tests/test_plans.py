@@ -18,3 +18,14 @@ def test_bundle_second_run_loads_nothing_new(spark, data_dir, tmp_dir):
             assert r.action == "skipped", key
         else:
             assert r.action == "loaded" and r.rows_written == first[key].rows_written, key
+
+
+def test_sync_overwrite_sends_every_table_whole(spark, data_dir, tmp_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    delta = {(r.destination, r.table_key): r for r in loads.sync_destination(spark, root, dest_root=f"{tmp_dir}/a").collect()}
+    full = {(r.destination, r.table_key): r for r in
+            loads.sync_destination(spark, root, mode="overwrite", dest_root=f"{tmp_dir}/b").collect()}
+    assert set(delta) == set(full)
+    for k, r in full.items():
+        assert r.action == "replace"
+        assert r.rows_sent >= delta[k].rows_sent
