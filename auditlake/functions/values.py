@@ -179,6 +179,24 @@ def to_text(v: Column, k: Column | None = None) -> Column:
     return _text(v)
 
 
+def json_path(path: str, literal: bool = False) -> str:
+    """A JSON path for ``get_json_object`` that reads each step as one key."""
+    steps = [path] if literal else key_path(path)
+    return "$" + "".join(_quote(s) for s in steps)
+
+
+def text_in_order(v: Column, line: Column, path: str, literal: bool = False) -> Column:
+    """Text of a value, with objects and arrays as JSON text in their original key order.
+
+    A variant stores object keys sorted, so a value whose text opens with ``{`` or ``[`` is
+    read again from the line; a string that merely starts with those characters reads back
+    unchanged. Other values never pay for the second read.
+    """
+    t = _text(v)
+    nested = t.startswith("{") | t.startswith("[")
+    return F.when(nested, F.get_json_object(line, json_path(path, literal))).otherwise(t)
+
+
 def needs_kind(type_name: str | None) -> bool:
     """Whether typing to this declared type reads the value's JSON kind."""
     return spark_type(type_name) in ("bigint", "double", "boolean")

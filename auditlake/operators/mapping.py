@@ -117,6 +117,13 @@ def _source_value(raw: Column, path: Column, inp: Input, spec: str | None,
     return values.field(raw, spec)
 
 
+def _text_value(v: Column, spec: str | None, partition_field: str) -> Column:
+    """A text column's value as a variant string, nested values in their original order."""
+    if spec is None or spec == "" or spec in ("$eventType", "$" + partition_field):
+        return v
+    return values.text_variant(values.text_in_order(v, F.col("line"), spec))
+
+
 def well_formed(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-blank lines holding one JSON object, with the parsed object as ``_raw``.
 
@@ -143,12 +150,15 @@ def unify_events(lines: DataFrame, mapping: Mapping, keep: tuple[str, ...] = ())
     conds = [matches_source(path, i.folder_pattern, i.file_pattern, i.recursive) for i in mapping.inputs]
     tags = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in enumerate(conds)]))
     scoped = lines.where(reduce(lambda a, b: a | b, conds))
-    parsed = well_formed(scoped).select("path", *keep, "_raw", F.explode(tags).alias("_input"))
+    parsed = well_formed(scoped).select("path", "line", *keep, "_raw", F.explode(tags).alias("_input"))
     raw = F.col("_raw")
     staged = []
-    for n, (name, _) in enumerate(mapping.columns):
+    for n, (name, type_name) in enumerate(mapping.columns):
         per_input = [_source_value(raw, path, inp, inp.fields.get(name), mapping.partition_field)
                      for inp in mapping.inputs]
+        if values.spark_type(type_name) == "string":
+            per_input = [_text_value(v, inp.fields.get(name), mapping.partition_field)
+                         for v, inp in zip(per_input, mapping.inputs)]
         specs = {inp.fields.get(name) for inp in mapping.inputs}
         uses_path = any(s in ("$eventType", "$" + mapping.partition_field) for s in specs)
         if len(per_input) == 1 or (len(specs) == 1 and not uses_path):

@@ -83,7 +83,10 @@ def auto_map(lines: DataFrame, schema_rows: list[tuple[str, str, str]], partitio
     ``yyyy-MM-ddTHH:00:00Z`` text, ``""`` when undated.
     """
     ev = _typed_event_lines(lines, partition_field)
-    staged = ev.select("path", "_ptype", *[F.col("_raw")[src].alias(f"_v{n}") for n, (_, src, _) in enumerate(schema_rows)])
+    staged = ev.select("path", "_ptype", *[
+        (values.text_variant(values.text_in_order(F.col("_raw")[src], F.col("line"), src, literal=True))
+         if values.spark_type(t) == "string" else F.col("_raw")[src]).alias(f"_v{n}")
+        for n, (_, src, t) in enumerate(schema_rows)])
     staged = staged.select("path", "_ptype", *[F.col(f"_v{n}") for n in range(len(schema_rows))],
                            *[values.kind(F.col(f"_v{n}")).alias(f"_k{n}") for n in range(len(schema_rows))])
     cols = []

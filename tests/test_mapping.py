@@ -73,3 +73,12 @@ def test_infer_schema_types_and_case_collisions(spark):
     assert "a.b" in got and "name_2" in got and got["Name"][0] < got["name_2"][0]
     positions = sorted(v[0] for v in got.values())
     assert positions == list(range(len(got)))
+
+
+def test_nested_values_keep_their_key_order_as_text(spark):
+    lines = lines_df(spark, [(f"{D}/eventType=A/f.txt",
+                              '{"o": {"z": 1, "a": [2, {"y": 1, "b": 2}]}, "s": "{not json", "d": {"k": {"z": 0, "a": 1}}}')])
+    m = Mapping("m", (("o", "string"), ("s", "string"), ("dk", "string")),
+                (Input("A", "eventType=A", "*", {"o": "o", "s": "s", "dk": "d.k"}),))
+    row = unify_events(lines, m).collect()[0]
+    assert (row.o, row.s, row.dk) == ('{"z":1,"a":[2,{"y":1,"b":2}]}', "{not json", '{"z":0,"a":1}')
