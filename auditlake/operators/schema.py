@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions import paths, values
 from auditlake.functions.times import hour_text
-from auditlake.operators.mapping import Mapping, well_formed
+from auditlake.operators.mapping import Mapping, matches_source, well_formed
 
 
 def validate_event_lines(lines: DataFrame) -> DataFrame:
@@ -24,6 +24,30 @@ def validate_event_lines(lines: DataFrame) -> DataFrame:
     return bad.unionByName(failed)
 
 
+def quarantine_report(lines: DataFrame, mappings: dict[str, Mapping]) -> DataFrame:
+    """Malformed lines each mapping would quarantine: mapping, path, line number and the line.
+
+    A line is quarantined by every mapping with an input whose folder and file patterns match
+    its path, so a line in scope of two mappings gives two rows. One scan decides all mappings:
+    each malformed line carries the names of the mappings in scope and is exploded over them,
+    with no shuffle and no rescan per mapping.
+    """
+    in_scope = []
+    for name, m in sorted(mappings.items()):
+        cond = None
+        for i in m.inputs:
+            c = matches_source("path", i.folder_pattern, i.file_pattern, i.recursive)
+            cond = c if cond is None else cond | c
+        if cond is not None:
+            in_scope.append(F.when(cond, F.lit(name)))
+    if not in_scope:
+        return lines.sparkSession.createDataFrame([], "mapping string, path string, line_no int, line string")
+    bad = lines.where(~values.is_blank("line")).where(~values.is_object_line("line"))
+    return bad.select(
+        F.explode(F.array_compact(F.array(*in_scope))).alias("mapping"),
+        "path", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
 def _typed_event_lines(lines: DataFrame, partition_field: str) -> DataFrame:
     scoped = lines.where(F.col("path").rlike(r"(?:^|/)" + partition_field + "="))
     return well_formed(scoped).withColumn("_ptype", paths.segment("path", partition_field))

@@ -125,6 +125,14 @@ def validate_event_lines(spark: SparkSession, root: str) -> DataFrame:
     return schema.validate_event_lines(event_lines(spark, root))
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed lines quarantined per mapping (the built-in ones and every declared one)."""
+    mappings = {m.name: m for m in (presets.background_jobs(), presets.view_requests(),
+                                    presets.audit_events(), presets.logins())}
+    mappings.update(declared_mappings(spark, root))
+    return schema.quarantine_report(event_lines(spark, root), mappings)
+
+
 def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     rules = schema.mapping_rules(read_table(spark, root, "field_mappings"))
     return schema.type_conflicts(event_lines(spark, root), rules)

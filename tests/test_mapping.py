@@ -82,3 +82,32 @@ def test_nested_values_keep_their_key_order_as_text(spark):
                 (Input("A", "eventType=A", "*", {"o": "o", "s": "s", "dk": "d.k"}),))
     row = unify_events(lines, m).collect()[0]
     assert (row.o, row.s, row.dk) == ('{"z":1,"a":[2,{"y":1,"b":2}]}', "{not json", '{"z":0,"a":1}')
+
+
+def test_quarantine_report_matches_per_mapping_validation(spark):
+    from pyspark.sql import functions as F
+
+    from auditlake.operators.schema import quarantine_report
+    from auditlake.plans.events import scoped_lines
+
+    # Made-up lines; the broken ones are deliberately truncated or not objects.
+    job = f"{D}/eventType=background_job/a.json"
+    login = f"{D}/eventType=Login/a.txt"
+    other = f"{D}/eventType=Unmapped/a.txt"
+    lines = lines_df(spark, [
+        (job, '{"jobLuid": "A"}'), (job, '{"jobLuid": '), (job, "   "), (job, "[1, 2]"),
+        (login, '{"timestamp": "2026-03-01T00:00:00Z"}'), (login, "not json"), (login, ""),
+        (other, "{broken"), (login, '"just a string"'),
+    ])
+    any_txt = Mapping("any_txt", (("u", "string"),), (Input("all", "**", "*.txt", {"u": "userId"}),))
+    mappings = {m.name: m for m in (presets.background_jobs(), presets.logins(), presets.audit_events(), any_txt)}
+    got = sorted(tuple(r) for r in quarantine_report(lines, mappings).collect())
+    want = []
+    for name, m in mappings.items():
+        bad = validate_event_lines(scoped_lines(lines, m)).where(F.col("reason") == "malformed")
+        want += [(name, r.path, r.line_no) for r in bad.collect()]
+    text = {(r.path, r.line_no): r.line for r in lines.collect()}
+    assert got == sorted((n, p, i, text[(p, i)]) for n, p, i in want)
+    # The unmapped file's line is in scope of the catch-all mapping only; login lines of two.
+    assert [r for r in got if r[1] == other] == [("any_txt", other, 0, "{broken")]
+    assert {r[0] for r in got if r[1] == login} == {"any_txt", "logins", "audit_events"}
