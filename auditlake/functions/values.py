@@ -186,15 +186,17 @@ def json_path(path: str, literal: bool = False) -> str:
 
 
 def text_in_order(v: Column, line: Column, path: str, literal: bool = False) -> Column:
-    """Text of a value, with objects and arrays as JSON text in their original key order.
+    """Text of a value, with objects and arrays as JSON text in their original key order and
+    fractional numbers as written (``1.0`` stays ``1.0``).
 
-    A variant stores object keys sorted, so a value whose text opens with ``{`` or ``[`` is
-    read again from the line; a string that merely starts with those characters reads back
-    unchanged. Other values never pay for the second read.
+    A variant stores object keys sorted and whole decimals without their fraction, so a value
+    whose text opens with ``{`` or ``[``, or whose kind is a decimal, is read again from the
+    line; a string that merely starts with those characters reads back unchanged. Other
+    values never pay for the second read.
     """
     t = _text(v)
-    nested = t.startswith("{") | t.startswith("[")
-    return F.when(nested, F.get_json_object(line, json_path(path, literal))).otherwise(t)
+    reread = t.startswith("{") | t.startswith("[") | F.schema_of_variant(v).startswith("DECIMAL")
+    return F.when(reread, F.get_json_object(line, json_path(path, literal))).otherwise(t)
 
 
 def needs_kind(type_name: str | None) -> bool:

@@ -84,6 +84,19 @@ def test_nested_values_keep_their_key_order_as_text(spark):
     assert (row.o, row.s, row.dk) == ('{"z":1,"a":[2,{"y":1,"b":2}]}', "{not json", '{"z":0,"a":1}')
 
 
+
+def test_fractional_numbers_keep_their_written_form_as_text(spark):
+    lines = lines_df(spark, [(f"{D}/eventType=A/a.txt",
+                              '{"f": 1.0, "g": 1.50, "z": -0.0, "i": 3, "e": 1e3, "s": "1.0", "d": {"k": 2.0}}')])
+    cols = ("f", "g", "z", "i", "e", "s", "dk")
+    m = Mapping("m", tuple((c, "string") for c in cols),
+                (Input("A", "eventType=A", "*", {c: ("d.k" if c == "dk" else c) for c in cols}),))
+    row = unify_events(lines, m).collect()[0]
+    assert tuple(row[c] for c in cols) == ("1.0", "1.5", "-0.0", "3", "1000.0", "1.0", "2.0")
+    typed = Mapping("t", (("f", "float"), ("i", "int")), (Input("A", "eventType=A", "*", {"f": "f", "i": "f"}),))
+    row = unify_events(lines, typed).collect()[0]
+    assert (row.f, row.i) == (1.0, 1)
+
 def test_quarantine_report_matches_per_mapping_validation(spark):
     from pyspark.sql import functions as F
 
