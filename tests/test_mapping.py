@@ -1,5 +1,8 @@
-"""Declared mappings over made-up event lines."""
+"""Declared mappings over made-up event lines, and the quarantine report on the lake tables."""
 
+import os
+
+import pytest
 from conftest import lines_df
 
 from auditlake.operators.mapping import Input, Mapping, mappings_from_rows, unify_events
@@ -124,3 +127,24 @@ def test_quarantine_report_matches_per_mapping_validation(spark):
     # The unmapped file's line is in scope of the catch-all mapping only; login lines of two.
     assert [r for r in got if r[1] == other] == [("any_txt", other, 0, "{broken")]
     assert {r[0] for r in got if r[1] == login} == {"any_txt", "logins", "audit_events"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_report_on_lake_tables(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from auditlake.plans import events
+
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    got = sorted((r.mapping, r.path, r.line_no) for r in events.quarantine_report(spark, root).collect())
+    lines = events.event_lines(spark, root)
+    mappings = {m.name: m for m in (presets.background_jobs(), presets.view_requests(),
+                                    presets.audit_events(), presets.logins())}
+    mappings.update(events.declared_mappings(spark, root))
+    want = []
+    for name, m in mappings.items():
+        bad = validate_event_lines(events.scoped_lines(lines, m)).where(F.col("reason") == "malformed")
+        want += [(name, r.path, r.line_no) for r in bad.collect()]
+    assert got == sorted(want)
