@@ -21,7 +21,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 COMMON = 32  # documents that hold a common shingle, at least
 MOST_COMMON_KEPT = 1 << 20
-LONGEST_NEED = 8
+LONGEST_NEED = 12
+CHANCE_MEETINGS = 8  # other texts that share a few uncommon shingles with a text, roughly
+COMPARISON_COST = 16  # postings that could be made in the time of one comparison
 
 # Only the lowest 40 % of all hashes are counted in the corpus: prefixes hardly reach further.
 _COUNTED = np.uint64(0.4 * 2**64)
@@ -77,7 +79,8 @@ def prefix(shingles: np.ndarray, common: np.ndarray, levels: np.ndarray) -> tupl
     """How many prefix shingles a partner must share, and the prefix itself.
 
     Both grow together. Every further shingle costs a posting and is taken to halve the number
-    of texts that meet in the common ones; the need with the least cost in all is chosen.
+    of texts that are met by chance or in common shingles and have to be compared. The need with
+    the least cost in all is chosen.
     """
     n = len(shingles)
     if not n:
@@ -90,9 +93,9 @@ def prefix(shingles: np.ndarray, common: np.ndarray, levels: np.ndarray) -> tupl
     order = np.argsort(level, kind="stable")
     overlap = -(-SIMILAR_PERCENT * n // 100)
     first = order[: n - overlap + 1]
-    meets = float((2.0 ** level[first][level[first] > 0]).sum())
+    meets = CHANCE_MEETINGS + float((2.0 ** level[first][level[first] > 0]).sum())
     needs = range(1, min(LONGEST_NEED, overlap) + 1)
-    need = min(needs, key=lambda need: need - 1 + meets / 2 ** (need - 1)) if meets else 1
+    need = min(needs, key=lambda need: need + COMPARISON_COST * meets / 2**need)
     return need, shingles[order[: n - overlap + need]]
 
 
@@ -146,12 +149,12 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FLAG_BITS))
     make = F.arrow_udf(wanted, returnType="binary").asNondeterministic()
     sets = docs.select("doc_id", make(slot, "text").alias("shingles")).where("shingles is not null")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = stored(sets, "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     compare = F.arrow_udf(overlap_enough, returnType="boolean").asNondeterministic()
     both = pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("similar"))
-    return stored(both.where("similar").select("a", "b"), "links")
+    return stored(both.where("similar").select("a", "b").distinct(), "links")
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -172,7 +175,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     shared = stored(postings.join(leads.where("lead < last").drop("last"), "shingle"), "shared-shingles")
     sizes = signed.select("doc_id", "n", "need").dropDuplicates(["doc_id"])
 
-    first = _alike_in_size(shared.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct(), sizes)
+    to_lead = _common(shared.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
+    first = stored(_worth_comparing(to_lead, sizes), "first-pairs")
     links = _similar(first, docs)
     groups = components(links)
 
@@ -182,12 +186,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     open_ = stored(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
     one, two = open_.alias("one"), open_.alias("two")
-    across = (
-        one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.grp") < F.col("two.grp")))
-        .groupBy(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
-        .agg(F.count("*").alias("common"))
-    )
-    second = _alike_in_size(across, sizes).where(F.col("common") >= F.least("a_need", "b_need"))
+    across = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.grp") < F.col("two.grp")))
+    pairs = _common(across.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")))
+    second = _worth_comparing(pairs, sizes)
     more = _similar(second.join(first, ["a", "b"], "left_anti"), docs)
     groups = components(links.union(more))
     return signed.select("doc_id", F.col("n").alias("n_shingles")).join(
@@ -195,11 +196,20 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _alike_in_size(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs whose smaller set is large enough to overlap the larger one as much as needed."""
+def _common(meetings: DataFrame) -> DataFrame:
+    """How many prefix shingles each pair (a, b) was seen to share."""
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("common"))
+
+
+def _worth_comparing(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs that share enough of their prefixes, and whose sizes allow enough overlap."""
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(*(F.col(c).alias(n) for c, n in (("doc_id", side), ("n", f"{side}_n"), ("need", f"{side}_need")))), side)
-    return pairs.where(100 * F.least("a_n", "b_n") >= SIMILAR_PERCENT * F.greatest("a_n", "b_n"))
+        of_side = sizes.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("need").alias(f"{side}_need"))
+        pairs = pairs.join(of_side, side)
+    return pairs.where(
+        (F.col("common") >= F.least("a_need", "b_need"))
+        & (100 * F.least("a_n", "b_n") >= SIMILAR_PERCENT * F.greatest("a_n", "b_n"))
+    ).select("a", "b")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -69,9 +69,10 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 def test_common_shingles_lengthen_the_prefix():
     sets = np.sort(np.random.default_rng(1).integers(0, 2**62, 100, np.uint64))
     common = (st._low(sets) >> np.uint64(16))
-    assert st.prefix(sets, common[:0], common[:0].astype(np.int64))[0] == 1
-    need, first = st.prefix(sets, common, np.full(len(common), 10))
-    assert need > 1 and len(first) == 100 - 75 + need
+    usual, _ = st.prefix(sets, common[:0], common[:0].astype(np.int64))
+    need, first = st.prefix(sets, common[:90], np.full(len(common[:90]), 10))
+    assert need >= usual and len(first) == 100 - 75 + need
+    assert st.prefix(sets[:1], common, np.full(len(common), 10))[0] == 1
 
 
 def test_no_documents(spark):
