@@ -21,12 +21,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 COMMON = 32  # documents that hold a common shingle, at least
 MOST_COMMON_KEPT = 1 << 20
-LONGEST_NEED = 12
+LONGEST_NEED = 4
 CHANCE_MEETINGS = 8  # other texts that share a few uncommon shingles with a text, roughly
 COMPARISON_COST = 16  # postings that could be made in the time of one comparison
 
-# Only the lowest 40 % of all hashes are counted in the corpus: prefixes hardly reach further.
-_COUNTED = np.uint64(0.4 * 2**64)
+# Only the lowest 60 % of all hashes are counted in the corpus: prefixes hardly reach further.
+_COUNTED = np.uint64(6 * 2**64 // 10)
 _SHORT = np.uint64(16)  # bits dropped from a hash where a rare mix-up only costs a comparison
 FLAG_BITS = 1 << 25
 
@@ -165,18 +165,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     stand alone. Rows that repeat an id are given one group.
 
     A shingle that many similar texts share would make all pairs of them. So each text is first
-    compared with one other per prefix shingle, the one of the smallest id. Groups found that way
+    compared with one other per prefix shingle: the one with the fewest shingles of its own, which
+    is likely what the others were copied from. Groups found that way
     are complete but for pairs across groups, which alone are compared in the second step.
     """
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs)
     postings = signed.select(F.explode("prefix").alias("shingle"), "doc_id")
-    leads = postings.groupBy("shingle").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
-    shared = stored(postings.join(leads.where("lead < last").drop("last"), "shingle"), "shared-shingles")
-    sizes = signed.select("doc_id", "n", "need").dropDuplicates(["doc_id"])
-
-    to_lead = _common(shared.where("lead < doc_id").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")))
-    first = stored(_worth_comparing(to_lead, sizes), "first-pairs")
+    ends = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = stored(postings.join(ends.where("low < high").select("shingle"), "shingle"), "shared-shingles")
+    sizes = signed.select("doc_id", "n", "need", F.size("prefix").alias("length")).dropDuplicates(["doc_id"])
+
+    alone = shared.groupBy("doc_id").agg(F.count("*").alias("met")).join(sizes, "doc_id")
+    central = shared.join(alone.select("doc_id", (F.col("length") - F.col("met")).alias("alone")), "doc_id")
+    leads = central.groupBy("shingle").agg(F.min(F.struct("alone", "doc_id"))["doc_id"].alias("lead"))
+    to_lead = shared.join(leads, "shingle").where("lead <> doc_id")
+    first = stored(_worth_comparing(_common(to_lead, "lead", "doc_id"), sizes), "first-pairs")
     links = _similar(first, docs)
     groups = components(links)
 
@@ -187,8 +191,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     open_ = stored(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
     one, two = open_.alias("one"), open_.alias("two")
     across = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.grp") < F.col("two.grp")))
-    pairs = _common(across.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")))
-    second = _worth_comparing(pairs, sizes)
+    second = _worth_comparing(_common(across, "one.doc_id", "two.doc_id"), sizes)
     more = _similar(second.join(first, ["a", "b"], "left_anti"), docs)
     groups = components(links.union(more))
     return signed.select("doc_id", F.col("n").alias("n_shingles")).join(
@@ -196,19 +199,25 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _common(meetings: DataFrame) -> DataFrame:
-    """How many prefix shingles each pair (a, b) was seen to share."""
-    return meetings.groupBy("a", "b").agg(F.count("*").alias("common"))
+def _common(meetings: DataFrame, one: str, two: str) -> DataFrame:
+    """(a, b, common): how many prefix shingles each pair was seen to share, smaller id first."""
+    return meetings.groupBy(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).agg(F.count("*").alias("common"))
 
 
 def _worth_comparing(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs that share enough of their prefixes, and whose sizes allow enough overlap."""
+    """Pairs that share enough of their prefixes, and whose sizes allow enough overlap.
+
+    Of two prefixes one ends first in the order of shingles. What its text shares beyond the
+    common prefix shingles lies in the rest of that text, so the rest bounds the overlap.
+    """
     for side in ("a", "b"):
-        of_side = sizes.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("need").alias(f"{side}_need"))
-        pairs = pairs.join(of_side, side)
+        renamed = {"doc_id": side, "n": f"{side}_n", "need": f"{side}_need", "length": f"{side}_length"}
+        pairs = pairs.join(sizes.select(*(F.col(c).alias(n) for c, n in renamed.items())), side)
+    most = F.col("common") + F.greatest(F.expr("a_n - a_length"), F.expr("b_n - b_length"))
     return pairs.where(
         (F.col("common") >= F.least("a_need", "b_need"))
         & (100 * F.least("a_n", "b_n") >= SIMILAR_PERCENT * F.greatest("a_n", "b_n"))
+        & ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("a_n") + F.col("b_n")))
     ).select("a", "b")
 
 
