@@ -62,24 +62,17 @@ def is_blank(line: Column | str) -> Column:
 def parse_object(line: Column | str) -> Column:
     """Parse a line holding one JSON object into ``map<string, variant>``; null otherwise.
 
-    The trailing ``}`` check rejects text after the object, which the JSON reader would
-    otherwise ignore.
+    The line is read as the only element of an array: the JSON reader ignores what follows a
+    lone object, but not what stands between an object and the closing bracket.
     """
-    c = as_col(line)
-    return F.when(
-        F.trim(c).endswith(F.lit("}")) & F.ltrim(c).startswith(F.lit("{")),
-        F.from_json(c, RAW_MAP),
-    )
+    wrapped = F.concat(F.lit("["), as_col(line), F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<{RAW_MAP}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def is_object_line(line: Column | str) -> Column:
-    """True where a line holds one well-formed JSON object.
-
-    A check only: the keys are read and the values skipped, which is cheaper than parsing.
-    """
-    c = as_col(line)
-    return (F.trim(c).endswith(F.lit("}")) & F.ltrim(c).startswith(F.lit("{"))
-            & F.json_object_keys(c).isNotNull())
+    """True where ``parse_object`` gives a row, so every line is either read or malformed."""
+    return parse_object(line).isNotNull()
 
 
 def key_path(path: str) -> list[str]:
@@ -132,6 +125,7 @@ def iso_timestamp(text: Column) -> Column:
     s = F.trim(text)
     s = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
     s = F.regexp_replace(s, r",(\d)", ".$1")
+    s = F.regexp_replace(s, r"(T\d{2}:\d{2})(?=$|[Zz+-])", "$1:00")
     zoned = F.when(s.rlike(_HAS_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(_ISO), zoned.try_cast("timestamp"))
 

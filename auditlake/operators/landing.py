@@ -241,7 +241,8 @@ def _copy_one(src_fs, src: str, dst_fs, target: str, parquet: bool) -> None:
     """Stream one file to a temporary name beside its target in fixed-size chunks, check the
     Parquet magic at both ends when asked, then rename it into place."""
     dst_fs.create_dir(os.path.dirname(target), recursive=True)
-    tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+    folder, name = os.path.split(target)
+    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"  # readers skip names that start with a dot
     head, tail, size = b"", b"", 0
     try:
         with src_fs.open_input_stream(src) as f, dst_fs.open_output_stream(tmp) as g:

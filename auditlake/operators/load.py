@@ -301,8 +301,7 @@ def _text(v) -> str | None:
     if v is None:
         return None
     if isinstance(v, datetime):
-        v = v if v.tzinfo else v.replace(tzinfo=timezone.utc)
-        return iso_text(v)
+        return iso_text(v)  # a collected timestamp without a zone is in the driver's local time
     return str(v)
 
 

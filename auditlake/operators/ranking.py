@@ -1,10 +1,8 @@
 """Exact per-group row numbers without holding a group in one task.
 
-``row_number().over(partitionBy(g).orderBy(o))`` sorts each group inside one task, so a group
-holding a third of all rows becomes one straggler. ``sequence_within`` instead range-sorts the
-whole frame on (group, order), which splits a large group across tasks, then numbers rows as
-their offset inside their task plus the count of the group's rows in earlier tasks. Only one
-row per (group, task) is shuffled to compute those offsets.
+``row_number()`` over a whole group sorts it inside one task, so a group holding a third of all
+rows becomes one straggler. Here a group is numbered part by part: the rows of earlier parts come
+from a small table of counts, and only the rows of one part are ever sorted together.
 """
 
 from __future__ import annotations
@@ -12,22 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_NULL_GROUP = "\u0000"
 
-
-def sequence_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
-    key = F.coalesce(F.col(group).cast("string"), F.lit(_NULL_GROUP))
-    sorted_df = (
-        df.withColumn("_g", key)
-        .orderBy(F.col("_g"), *order)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    blocks = sorted_df.groupBy("_g", "_task").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("_g").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (
-        sorted_df.join(blocks.select("_g", "_task", "_first", "_offset"), ["_g", "_task"])
-        .withColumn(name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int"))
-        .drop("_g", "_task", "_id", "_first", "_offset")
+def sequence_within(df: DataFrame, group: str, part: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... by ``part`` descending (nulls last), then ``order``."""
+    newest = F.desc_nulls_last(part)
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(part).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_group").orderBy(F.desc_nulls_last("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    within = F.row_number().over(Window.partitionBy(group, part).orderBy(newest, *order))
+    joined = df.withColumn("_row", within).join(
+        counts, F.col(group).eqNullSafe(F.col("_group")) & F.col(part).eqNullSafe(F.col("_part"))
     )
+    return joined.withColumn(name, (F.col("_before") + F.col("_row")).cast("int")).drop("_group", "_part", "_before", "_row")

@@ -69,7 +69,7 @@ def latest_per_site(files: DataFrame, key: str = "entityType", keep_untyped: boo
 def rank_snapshots(files: DataFrame, key: str = "entityType") -> DataFrame:
     """All candidates per type ranked 1, 2, ... by hour (newest first, undated last), then path."""
     cands = snapshot_candidates(files, key).select("entity_type", "path", "hour")
-    return sequence_within(cands, "entity_type", [F.desc_nulls_last("hour"), F.asc("path")])
+    return sequence_within(cands, "entity_type", "hour", [F.asc("path")])
 
 
 def snapshot_manifest(selected: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ value instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from auditlake.session import apply_output_settings
@@ -17,18 +19,32 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
                   mode: str = "overwrite") -> str:
-    """Write typed Parquet; a rerun replaces the previous output (no stale files remain).
+    """Write typed Parquet; a rerun replaces the previous output once the new one is complete.
 
-    The job commit makes the output appear at once; null partition values get their own
+    A failed rewrite leaves the old table in place. The old one is kept beside the new one under
+    a hidden name, for the storage's own retention to remove. Null partition values get their own
     ``__HIVE_DEFAULT_PARTITION__`` directory. Timestamps are written as microsecond Parquet
     timestamps so that filters on them push down.
     """
     apply_output_settings(df.sparkSession)
-    writer = df.write.mode(mode)
+    _write(df.write, path, partition_by, mode, "parquet")
+    return path
+
+
+def _write(writer: DataFrameWriter, path: str, partition_by, mode: str, kind: str) -> None:
+    """Write to ``path``, or for a replacement beside it and then change names."""
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    jvm = writer._spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(writer._spark._jsparkSession.sessionState().newHadoopConf())
+    if mode != "overwrite" or not fs.exists(target):
+        writer.mode(mode).format(kind).save(path)
+        return
+    beside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    writer.format(kind).save(beside.toString())
+    if not (fs.rename(target, beside.suffix("-replaced")) and fs.rename(beside, target)):
+        raise OSError(f"could not put the new table in place of {path}")
 
 
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
@@ -45,16 +61,16 @@ def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str
         out = out.withColumn(f"_part_{c}", F.col(c))
         part_cols.append(f"_part_{c}")
     writer = (
-        out.write.mode(mode)
+        out.write
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timeZone", "UTC")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     )
-    if part_cols:
-        writer = writer.partitionBy(*part_cols)
-    writer.csv(path)
+    _write(writer, path, part_cols, mode, "csv")
     return path

@@ -80,7 +80,7 @@ def run_all(spark: SparkSession, root: str, out: str | None = None,
             try:
                 status, n, detail = job(spark, root, out)
             except Exception as exc:
-                status, n, detail = "failed", 0, f"{type(exc).__name__}: {exc}"[:500]
+                status, n, detail = "failed", 0, f"{type(exc).__name__}: {exc}"
             results.append((phase, name, status, int(n), detail))
         if any(r[0] == phase and r[2] == "failed" for r in results):
             halted = True
