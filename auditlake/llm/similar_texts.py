@@ -8,9 +8,11 @@ prefix and in return needs more shared shingles before its full set is compared.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.components import components, stored
@@ -25,8 +27,6 @@ LONGEST_NEED = 4
 CHANCE_MEETINGS = 8  # other texts that share a few uncommon shingles with a text, roughly
 COMPARISON_COST = 16  # postings that could be made in the time of one comparison
 
-# Only the lowest 60 % of all hashes are counted in the corpus: prefixes hardly reach further.
-_COUNTED = np.uint64(6 * 2**64 // 10)
 _SHORT = np.uint64(16)  # bits dropped from a hash where a rare mix-up only costs a comparison
 FLAG_BITS = 1 << 25
 
@@ -53,7 +53,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     They only set the order of shingles, on which no result depends. At most about
     ``MOST_COMMON_KEPT`` of the commonest are kept, so that every task can have them.
     """
-    low = text_function("array<long>", lambda text: (_low(shingle_set(text)) >> _SHORT).astype(np.int64))
+    low = text_function("array<long>", lambda text: (shingle_set(text) >> _SHORT).astype(np.int64))
     counts = docs.select(F.explode(low(docs["text"])).alias("shingle")).groupBy("shingle").count()
     common = stored(
         counts.where(F.col("count") >= COMMON).select("shingle", F.floor(F.log2("count")).cast("int").alias("level")),
@@ -71,10 +71,6 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return kept["shingle"].to_numpy(np.uint64), kept["level"].to_numpy(np.int64)
 
 
-def _low(shingles: np.ndarray) -> np.ndarray:
-    return shingles[: np.searchsorted(shingles, _COUNTED)]
-
-
 def prefix(shingles: np.ndarray, common: np.ndarray, levels: np.ndarray) -> tuple[int, np.ndarray]:
     """How many prefix shingles a partner must share, and the prefix itself.
 
@@ -87,9 +83,9 @@ def prefix(shingles: np.ndarray, common: np.ndarray, levels: np.ndarray) -> tupl
         return 0, shingles
     level = np.zeros(n, np.int64)
     if len(common):
-        low = _low(shingles) >> _SHORT
-        at = np.minimum(np.searchsorted(common, low), len(common) - 1)
-        level[: len(low)] = np.where(common[at] == low, levels[at], 0)
+        short = shingles >> _SHORT
+        at = np.minimum(np.searchsorted(common, short), len(common) - 1)
+        level = np.where(common[at] == short, levels[at], 0)
     order = np.argsort(level, kind="stable")
     overlap = -(-SIMILAR_PERCENT * n // 100)
     first = order[: n - overlap + 1]
@@ -100,15 +96,16 @@ def prefix(shingles: np.ndarray, common: np.ndarray, levels: np.ndarray) -> tupl
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, need, prefix) of every document."""
+    """(doc_id, n, need, digest, prefix) of every document; equal sets have equal digests."""
     common, levels = common_shingles(docs)
 
     def sign(text: str | None) -> dict:
         shingles = shingle_set(text)
         need, first = prefix(shingles, common, levels)
-        return {"n": len(shingles), "need": need, "prefix": (first >> _SHORT).astype(np.int64)}
+        digest = blake2b(shingles.tobytes(), digest_size=16).digest()
+        return {"n": len(shingles), "need": need, "digest": digest, "prefix": (first >> _SHORT).astype(np.int64)}
 
-    signed = text_function("struct<n: long, need: int, prefix: array<long>>", sign)(docs["text"])
+    signed = text_function("struct<n: long, need: int, digest: binary, prefix: array<long>>", sign)(docs["text"])
     return stored(docs.select("doc_id", signed.alias("signed")).select("doc_id", "signed.*"), "signatures")
 
 
@@ -164,61 +161,72 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     in common; a group is what links connect, named by its smallest id. Documents without words
     stand alone. Rows that repeat an id are given one group.
 
-    A shingle that many similar texts share would make all pairs of them. So each text is first
-    compared with one other per prefix shingle: the one with the fewest shingles of its own, which
-    is likely what the others were copied from. Groups found that way
-    are complete but for pairs across groups, which alone are compared in the second step.
+    Of texts with equal sets only the first is compared. A shingle that many similar texts share
+    would still make all pairs of them. So each text is first compared with one other per prefix
+    shingle: the one that has it earliest in its order, with the fewest rare shingles of its own,
+    which is likely what the others were copied from. Groups found that way are complete but for
+    pairs across groups, which alone are compared in the second step.
     """
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs)
-    postings = signed.select(F.explode("prefix").alias("shingle"), "doc_id")
+    copies = stored(_copies(signed), "copies")
+    texts = signed.join(copies.select(F.col("b").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_anti")
+    postings = texts.select("doc_id", F.col("n").cast("int"), "need", F.posexplode("prefix").alias("place", "shingle"))
     ends = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = stored(postings.join(ends.where("low < high").select("shingle"), "shingle"), "shared-shingles")
-    sizes = signed.select("doc_id", "n", "need", F.size("prefix").alias("length")).dropDuplicates(["doc_id"])
-
-    alone = shared.groupBy("doc_id").agg(F.count("*").alias("met")).join(sizes, "doc_id")
-    central = shared.join(alone.select("doc_id", (F.col("length") - F.col("met")).alias("alone")), "doc_id")
-    leads = central.groupBy("shingle").agg(F.min(F.struct("alone", "doc_id"))["doc_id"].alias("lead"))
-    to_lead = shared.join(leads, "shingle").where("lead <> doc_id")
-    first = stored(_worth_comparing(_common(to_lead, "lead", "doc_id"), sizes), "first-pairs")
-    links = _similar(first, docs)
+
+    leads = shared.groupBy("shingle").agg(
+        F.min(F.struct((F.col("place") / F.col("n")).alias("early"), "doc_id", "n", "need", "place")).alias("lead")
+    )
+    to_lead = _worth_comparing(shared, leads.select("shingle", "lead.*"), F.col("one.doc_id") != F.col("two.doc_id"))
+    first = stored(to_lead, "first-pairs")
+    links = _similar(first, docs).union(copies.select("a", "b"))
     groups = components(links)
 
     grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "shingle", "doc_id", F.coalesce("component", "doc_id").alias("grp")
+        shared["*"], F.coalesce("component", "doc_id").alias("grp")
     )
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     open_ = stored(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
-    one, two = open_.alias("one"), open_.alias("two")
-    across = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.grp") < F.col("two.grp")))
-    second = _worth_comparing(_common(across, "one.doc_id", "two.doc_id"), sizes)
-    more = _similar(second.join(first, ["a", "b"], "left_anti"), docs)
+    across = _worth_comparing(open_, open_, F.col("one.grp") < F.col("two.grp"))
+    more = _similar(across.join(first, ["a", "b"], "left_anti"), docs)
     groups = components(links.union(more))
     return signed.select("doc_id", F.col("n").alias("n_shingles")).join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _common(meetings: DataFrame, one: str, two: str) -> DataFrame:
-    """(a, b, common): how many prefix shingles each pair was seen to share, smaller id first."""
-    return meetings.groupBy(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).agg(F.count("*").alias("common"))
+def _copies(signed: DataFrame) -> DataFrame:
+    """(digest, a, b): each document b whose set equals that of an earlier document a."""
+    sets = signed.where("n > 0").select("digest", F.col("doc_id").alias("b"))
+    first = sets.groupBy("digest").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last")
+    return sets.join(first, "digest").where("a < b").select("digest", "a", "b")
 
 
-def _worth_comparing(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs that share enough of their prefixes, and whose sizes allow enough overlap.
+def _worth_comparing(ones: DataFrame, twos: DataFrame, wanted: Column) -> DataFrame:
+    """Pairs (a, b), smaller id first, that share enough of their prefixes to be similar.
 
-    Of two prefixes one ends first in the order of shingles. What its text shares beyond the
-    common prefix shingles lies in the rest of that text, so the rest bounds the overlap.
+    Both tables hold (shingle, doc_id, n, need, place). All shingles have one order, so what two
+    texts share from a shingle on is no more than what either has left. Similar texts therefore
+    have their first shared shingle early in both, and the next ones hardly later; shingles
+    shared further back, as by texts with much of their own around a common part, don't count.
     """
-    for side in ("a", "b"):
-        renamed = {"doc_id": side, "n": f"{side}_n", "need": f"{side}_need", "length": f"{side}_length"}
-        pairs = pairs.join(sizes.select(*(F.col(c).alias(n) for c, n in renamed.items())), side)
-    most = F.col("common") + F.greatest(F.expr("a_n - a_length"), F.expr("b_n - b_length"))
-    return pairs.where(
-        (F.col("common") >= F.least("a_need", "b_need"))
-        & (100 * F.least("a_n", "b_n") >= SIMILAR_PERCENT * F.greatest("a_n", "b_n"))
-        & ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("a_n") + F.col("b_n")))
-    ).select("a", "b")
+    one, two = ones.alias("one"), twos.alias("two")
+    left = F.least(F.expr("one.n - one.place"), F.expr("two.n - two.place"))
+    need = F.least("one.need", "two.need")
+
+    def reaches(overlap: Column) -> Column:
+        return (100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * F.expr("one.n + two.n")
+
+    same = F.col("one.shingle") == F.col("two.shingle")
+    meetings = one.join(two, same & wanted & reaches(left + need - 1)).select(
+        F.least("one.doc_id", "two.doc_id").alias("a"),
+        F.greatest("one.doc_id", "two.doc_id").alias("b"),
+        need.alias("need"),
+        reaches(left).alias("early"),
+    )
+    pairs = meetings.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("need").alias("need"), F.max("early").alias("early"))
+    return pairs.where("early and common >= need").select("a", "b")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
