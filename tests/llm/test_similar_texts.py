@@ -53,6 +53,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
         rows.append(chain)
     for i in range(120):  # unrelated texts around the same passage, some of them mostly passage
         rows.append([word() for _ in range(draw.choice([3, 10, 80]))] + passage)
+    for i in range(80):  # one base with a run of own words, about as long as a link allows
+        own, at = draw.randint(4, 16), draw.randrange(70)
+        rows.append(base[:at] + [word() for _ in range(own)] + base[at + draw.randint(0, own) :])
     texts = [" ".join(r) for r in rows] + ["one two", "One  TWO", "", "", None, None, "a b c d e", "\n \t"]
     draw.shuffle(texts)
     numbered = list(enumerate(texts, 10))
@@ -68,7 +71,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_common_shingles_lengthen_the_prefix():
     sets = np.sort(np.random.default_rng(1).integers(0, 2**62, 100, np.uint64))
-    common = (st._low(sets) >> np.uint64(16))
+    common = sets >> np.uint64(16)
     usual, _ = st.prefix(sets, common[:0], common[:0].astype(np.int64))
     need, first = st.prefix(sets, common[:90], np.full(len(common[:90]), 10))
     assert need >= usual and len(first) == 100 - 75 + need
