@@ -266,6 +266,85 @@ def _copy_one(src_fs, src: str, dst_fs, target: str, parquet: bool) -> None:
         raise
 
 
+def listed_paths(listing: DataFrame) -> DataFrame:
+    """Distinct listed paths with ``/`` between segments and none at the end."""
+    path = F.regexp_replace(paths.slashes(F.col("path")), "/+$", "")
+    return listing.select(path.alias("path")).where("path <> ''").distinct()
+
+
+def missing_from(tree: str, files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that the tree does not hold, empty files included."""
+
+    def missing(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        store, base = pafs.FileSystem.from_uri(tree)
+        for batch in batches:
+            found = store.get_file_info([f"{base}/{path}" for path in batch.column("path").to_pylist()])
+            yield batch.filter(pa.array([not info.is_file for info in found], pa.bool_()))
+
+    return files.select("path").mapInArrow(missing, "path string")
+
+
+def land_files(pending: DataFrame, source: DataFrame, dst_root: str, retries: int = 1) -> DataFrame:
+    """Write the pending files (``path``) that ``source`` holds into the tree ``dst_root``.
+
+    ``source`` has ``source_id``, ``path``, ``content`` and ``content_length``; the greatest id
+    of a path counts. Returns ``path``, ``status`` and ``bytes`` per file. ``unsafe`` paths
+    would leave the tree and are never written. ``failed`` files are missing from the source, or
+    are snapshot parts that are no whole Parquet file or not as long as declared, or could not be
+    written in ``retries + 1`` attempts. The rest is ``copied``, written under a hidden name and
+    then renamed, so that no reader sees part of a file and a repeated task does no harm.
+    """
+    newest = source.groupBy("path").agg(F.max("source_id").alias("source_id"))
+    wanted = pending.select("path").join(newest, "path", "left")
+    files = wanted.join(source.select("source_id", "content", "content_length"), "source_id", "left")
+    size = F.length("content")
+    whole = is_readable_part(size, F.substring("content", 1, 4), F.substring("content", -4, 4)) & (
+        F.coalesce("content_length", size) == size)
+    status = (
+        F.when(F.col("path").startswith("/") | F.col("path").rlike(r"(?:^|/)\.\.(?:/|$)"), "unsafe")
+        .when(F.col("content").isNull() | (F.col("path").rlike("(?:^|/)entityType=") & ~whole), "failed")
+        .otherwise("copied")
+    )
+    checked = files.withColumn("status", status).select(
+        "path", "status", F.when(F.col("status") == "copied", F.col("content")).alias("content"))
+
+    def write_batches(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        store, base = pafs.FileSystem.from_uri(dst_root)
+        for batch in batches:
+            rows = []
+            for path, status, content in zip(*(column.to_pylist() for column in batch.columns)):
+                if status == "copied" and not _written(store, f"{base}/{path}", content, retries + 1):
+                    status = "failed"
+                rows.append({"path": path, "status": status, "bytes": len(content) if status == "copied" else None})
+            yield pa.RecordBatch.from_pylist(
+                rows, pa.schema([("path", pa.string()), ("status", pa.string()), ("bytes", pa.int64())]))
+
+    return checked.mapInArrow(write_batches, "path string, status string, bytes long")
+
+
+def _written(store, target: str, content: bytes, attempts: int) -> bool:
+    """Whether the file could be written whole in one of so many attempts; else nothing is left."""
+    folder, name = os.path.split(target)
+    for _ in range(attempts):
+        hidden = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        try:
+            store.create_dir(folder, recursive=True)
+            with store.open_output_stream(hidden) as f:
+                f.write(content)
+            store.move(hidden, target)
+            return True
+        except OSError:
+            if store.get_file_info(hidden).is_file:
+                store.delete_file(hidden)
+    return False
+
+
 def run_outcome(results: DataFrame) -> DataFrame:
     """``success`` when no copy failed, else ``degraded``; with per-status counts."""
     return results.agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import catalog, landing, lookups, selection
 from auditlake.operators.mapping import select_sources as scope_sources
+from auditlake.session import run_folder
 from auditlake.sources.tables import read_table
 
 # Default event lookback before the run time, and snapshot lookback in cadence intervals.
@@ -120,6 +121,29 @@ def run_event_extract(spark: SparkSession, root: str, src_root: str, dst_root: s
     return results, landing.run_outcome(results)
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    folder = run_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def replicate_pending_files(spark: SparkSession, root: str, destination: str | None = None) -> DataFrame:
+    """Copy every listed file that has not landed from the source lake; status and size per file.
+
+    ``destination`` is the tree that is to receive the files, by default a new folder. Files that
+    it already holds count as landed, so a second run copies only what failed before.
+    ``run_outcome`` is ``degraded`` if any file failed, else ``success``.
+    """
+    pending = landing.presence(landing.listed_paths(listing(spark, root)), landed(spark, root)).where("status = 'pending'")
+    if destination:  # settled before anything is written, so that a repeated task reports its files too
+        pending = _written(landing.missing_from(destination, pending), "landing-pending")
+    copied = landing.land_files(pending, read_table(spark, root, "source_files"),
+                                destination or run_folder(spark, "landing-tree"))
+    results = _written(copied, "landing-report")
+    clean = results.where("status = 'failed'").isEmpty()
+    return results.withColumn("run_outcome", F.lit("success" if clean else "degraded"))
+
+
 def extract_snapshot_files(spark: SparkSession, root: str, as_of: str = "2026-03-29T00:00:00Z",
                            types: tuple[str, ...] = ("users", "groups", "workbooks", "datasources", "projects", "flows"),
                            cadence: str = "daily", gap_action: str = "warn") -> DataFrame:

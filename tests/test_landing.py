@@ -3,6 +3,7 @@
 import os
 
 from auditlake.operators import landing
+from auditlake.plans import landing as plans
 
 LP = "pod=p/siteLuid=s1/y=2026/m=03/d=27/h=05/eventType=Login/f.txt"
 SF = "pod=p/siteLuid=s1/eventType=Login/y=2026/m=03/d=27/h=05/f.txt"
@@ -63,3 +64,36 @@ def test_replicate_copies_atomically_and_rejects_broken_parquet(spark, tmp_dir):
     assert open(f"{dst}/a/ok.txt").read() == "{}\n"
     assert not os.path.exists(f"{dst}/a/bad.parquet")
     assert landing.run_outcome(res).collect()[0].outcome == "degraded"
+
+
+def test_pending_files_are_copied_once(spark, tmp_dir):
+    """Made-up source files: whole, empty, broken, wrongly declared, missing and unsafe ones."""
+    root, tree = f"{tmp_dir}/tables", f"{tmp_dir}/tree"
+    os.makedirs(tree)
+    part, event = "pod=p/entityType=users/{}.parquet", "pod=p/eventType=Login/{}.txt"
+    whole = b"PAR1 data PAR1"
+    source = [(1, event.format("a"), b"old", None), (2, event.format("a"), b"{}", 99), (3, event.format("empty"), b"", 0),
+              (4, part.format("ok"), whole, len(whole)), (5, part.format("long"), whole, 99), (6, part.format("cut"), b"PAR1", None),
+              (7, "up/x.txt", b"x", None), (8, event.format("landed"), b"x", None)]
+    listed = [p for _, p, _, _ in source[:6]] + [event.format("gone"), "/up/x.txt", "up/../up/x.txt", "up\\x.txt", "up/x.txt/",
+                                                 event.format("landed"), "", None]
+    tables = {
+        "source_files": (source, "source_id long, path string, content binary, content_length long"),
+        "file_listing": ([(i, p, 1) for i, p in enumerate(listed)], "listing_id long, path string, file_size long"),
+        "landed_files": ([(event.format("landed"),)], "path string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    got = {r["path"]: tuple(r)[1:] for r in plans.replicate_pending_files(spark, root, tree).collect()}
+    bad = ("failed", None, "degraded")
+    assert got == {
+        event.format("a"): ("copied", 2, "degraded"), event.format("empty"): ("copied", 0, "degraded"),
+        part.format("ok"): ("copied", 14, "degraded"), "up/x.txt": ("copied", 1, "degraded"),
+        part.format("long"): bad, part.format("cut"): bad, event.format("gone"): bad,
+        "/up/x.txt": ("unsafe", None, "degraded"), "up/../up/x.txt": ("unsafe", None, "degraded"),
+    }
+    files = {os.path.relpath(os.path.join(d, f), tree) for d, _, names in os.walk(tree) for f in names if not f.endswith(".crc")}
+    assert files == {p for p, r in got.items() if r[0] == "copied"}
+    assert open(f"{tree}/{event.format('a')}", "rb").read() == b"{}"
+    again = plans.replicate_pending_files(spark, root, tree).collect()
+    assert {r["path"] for r in again} == {p for p, r in got.items() if r[0] != "copied"}
