@@ -273,7 +273,7 @@ def listed_paths(listing: DataFrame) -> DataFrame:
 
 
 def missing_from(tree: str, files: DataFrame) -> DataFrame:
-    """The ``path`` of each file that the tree does not hold, empty files included."""
+    """The ``path`` of each file that the tree does not hold; unsafe paths lie outside it."""
 
     def missing(batches):
         import pyarrow as pa
@@ -281,10 +281,16 @@ def missing_from(tree: str, files: DataFrame) -> DataFrame:
 
         store, base = pafs.FileSystem.from_uri(tree)
         for batch in batches:
-            found = store.get_file_info([f"{base}/{path}" for path in batch.column("path").to_pylist()])
-            yield batch.filter(pa.array([not info.is_file for info in found], pa.bool_()))
+            rows = zip(batch.column("path").to_pylist(), batch.column("unsafe").to_pylist())
+            kept = [unsafe or not store.get_file_info(f"{base}/{path}").is_file for path, unsafe in rows]
+            yield batch.select(["path"]).filter(pa.array(kept, pa.bool_()))
 
-    return files.select("path").mapInArrow(missing, "path string")
+    return files.select("path", is_unsafe(F.col("path")).alias("unsafe")).mapInArrow(missing, "path string")
+
+
+def is_unsafe(path: Column) -> Column:
+    """Whether a relative path would leave the tree it is put in."""
+    return path.startswith("/") | path.rlike(r"(?:^|/)\.\.(?:/|$)")
 
 
 def land_files(pending: DataFrame, source: DataFrame, dst_root: str, retries: int = 1) -> DataFrame:
@@ -304,7 +310,7 @@ def land_files(pending: DataFrame, source: DataFrame, dst_root: str, retries: in
     whole = is_readable_part(size, F.substring("content", 1, 4), F.substring("content", -4, 4)) & (
         F.coalesce("content_length", size) == size)
     status = (
-        F.when(F.col("path").startswith("/") | F.col("path").rlike(r"(?:^|/)\.\.(?:/|$)"), "unsafe")
+        F.when(is_unsafe(F.col("path")), "unsafe")
         .when(F.col("content").isNull() | (F.col("path").rlike("(?:^|/)entityType=") & ~whole), "failed")
         .otherwise("copied")
     )
