@@ -3,24 +3,25 @@
 Documents with the same sources are alike to the solver, so the driver sees one row per set of
 sources. It routes words from these sets to the sources' targets as a flow of least cost, where
 each further repetition of a document costs more. Spark then picks the documents: in an order
-drawn from their ids, up to the words that their set has to give.
+drawn from their ids, each that still fits into the words that their set has to give.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditlake.llm.components import stored
 from auditlake.session import run_folder
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 ORDER_PARTS = 4096
-CHANGE_PER_SIZE = 16
 
 Members = tuple[str | None, ...]
 
@@ -126,11 +127,7 @@ def mix(docs: DataFrame, sources: Column, seed: int = 0) -> Mix:
     )
     with_rest = sized.join(F.broadcast(plan), F.col("sources").eqNullSafe(F.col("members"))).drop("members")
     chosen = _up_to_rest(with_rest)
-    extra = F.col("chosen").cast("int")
-    change = _change(chosen)
-    if change:
-        extra = F.when(F.array_contains(F.lit(change), F.col("turn")), 1).otherwise(extra)
-    copies = F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("int")
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("chosen").cast("int")).otherwise(0).cast("int")
     return Mix(
         chosen.select("doc_id", "size", "sources", copies.alias("copies")),
         spark.createDataFrame(
@@ -141,6 +138,28 @@ def mix(docs: DataFrame, sources: Column, seed: int = 0) -> Mix:
 
 
 def _up_to_rest(sized: DataFrame) -> DataFrame:
+    """Marks documents, in their drawn order, each that fits into what its set's ``rest`` has left.
+
+    A pass takes documents up to the first that doesn't fit. Those larger than what is then left
+    never will, so the next pass goes on with the others alone, until none is left that fits.
+    """
+    settled = []
+    while True:
+        passed = stored(_until_one_is_over(sized), "mixing-pass")
+        words = F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))
+        spare = F.min(F.when(~F.col("chosen") & (F.col("size") > 0), F.col("size")))
+        sets = passed.groupBy("sources").agg((F.first("rest") - words).alias("open"), spare.alias("least")).collect()
+        again = [(r["sources"], r["open"]) for r in sets if r["least"] is not None and r["least"] <= r["open"]]
+        if not again:
+            return reduce(DataFrame.union, settled, passed.drop("rest"))
+        left = sized.sparkSession.createDataFrame(again, "members array<string>, open long")
+        rows = passed.join(F.broadcast(left), F.col("sources").eqNullSafe(F.col("members")), "left").drop("members")
+        fits = ~F.col("chosen") & F.col("size").between(1, F.coalesce("open", F.lit(0)))
+        settled.append(rows.where(~fits).drop("rest", "open"))
+        sized = rows.where(fits).drop("rest", "chosen").withColumnRenamed("open", "rest")
+
+
+def _until_one_is_over(sized: DataFrame) -> DataFrame:
     """Marks documents, in their drawn order, while a set's ``rest`` holds their words.
 
     The order is cut into parts: words of earlier parts come from a small table of sums, so no
@@ -153,28 +172,10 @@ def _up_to_rest(sized: DataFrame) -> DataFrame:
     return (
         parts.join(sums.select("sources", "part", before.alias("before")), ["sources", "part"])
         .withColumn("chosen", F.col("before") + F.sum("size").over(within) <= F.col("rest"))
-        .drop("part", "before")
+        .select("doc_id", "size", "sources", "turn", "whole", "rest", "chosen")
     )
 
 
-def _change(chosen: DataFrame) -> list[int]:
-    """The turns of a few more documents that fill what whole documents left open in each set.
-
-    Candidates are the first ``CHANGE_PER_SIZE`` unchosen documents of each doubling of size.
-    """
-    left = chosen.groupBy("sources").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("open"))
-    open_words = {tuple(r["sources"]): r["open"] for r in left.collect()}
-    order = Window.partitionBy("sources", F.floor(F.log2("size"))).orderBy("turn", "doc_id")
-    spare = chosen.where(~F.col("chosen") & (F.col("size") > 0)).withColumn("place", F.row_number().over(order))
-    picked = []
-    for row in sorted(spare.where(F.col("place") <= CHANGE_PER_SIZE).collect(), key=lambda r: (-r["size"], r["turn"])):
-        members = tuple(row["sources"])
-        if row["size"] <= open_words[members] and row["turn"] not in picked:
-            open_words[members] -= row["size"]
-            picked.append(row["turn"])
-    return picked
-
-
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix by their ``source``, each row as often as it is taken; same columns.
 

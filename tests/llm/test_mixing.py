@@ -63,6 +63,14 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, docs):
     assert dict(zip(taken["doc_id"], taken["copies"])) == dict(zip(again["doc_id"], again["copies"]))
 
 
+def test_a_document_too_long_for_the_rest_keeps_no_other_out(spark):
+    """18,000 words are to be taken a second time; drawn late, the long text is over and short ones fill them."""
+    rows = [(i, "w " * 10, "a") for i in range(2000)] + [(5000, "w " * 16000, "a")]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.array("source"))
+    taken = found.documents.agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    assert 0 <= found.targets.first()["target"] - taken < 10
+
+
 def test_mixed_documents_are_repeated_whole(spark, docs):
     out = mixing.mix_documents(docs)
     assert out.columns == docs.columns
