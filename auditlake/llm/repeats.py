@@ -2,11 +2,14 @@
 
 A rolling hash over the last bytes decides after which words a chunk ends. The same passage so
 falls into the same chunks wherever it stands, and text put in before it moves no border but the
-nearest ones. Chunks are compared by digest, and neighbouring repeated ones make up a passage.
+nearest ones. What is compared, by digest, are stretches of neighbouring chunks as long as the
+shortest passage: single chunks are short enough to meet by chance, each in another document.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ CHUNK_WORDS = 4  # on average
 MIN_PASSAGE_WORDS = 25
 _ROLLING_STEPS = (1, 2, 4, 8)  # double the bytes that the hash covers, up to 16
 _CUT_BELOW = np.uint64(2**64 // CHUNK_WORDS)
+_CHUNKS = "array<struct<digest: long, first_word: int, end_word: int>>"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -34,8 +38,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def chunks(text: str | None) -> list[dict]:
-    """The chunks of a text in order, with their digest and the words they cover."""
+def chunks(text: str | None, min_words: int = 1) -> list[dict]:
+    """The chunks of a text in order, with their digest and the words they cover.
+
+    Each is taken together with as many of the next ones as make up ``min_words``; those too near
+    the end of the text for that are left out.
+    """
     text_words = words(text)
     if not text_words:
         return []
@@ -44,26 +52,27 @@ def chunks(text: str | None) -> list[dict]:
     cuts = np.flatnonzero(gear_hashes(data)[gaps] < _CUT_BELOW) if len(gaps) else gaps
     first, end = np.concatenate([[0], gaps[cuts] + 1]), np.concatenate([gaps[cuts], [len(data)]])
     starts = np.concatenate([[0], cuts + 1, [len(text_words)]])
-    digests = range_hashes(data, first, end).astype(np.int64).tolist()
+    last = np.searchsorted(starts[1:], starts[:-1] + min_words)
+    last = last[last < len(end)]
+    digests = range_hashes(data, first[: len(last)], end[last]).astype(np.int64).tolist()
     return [
         {"digest": digest, "first_word": start, "end_word": stop}
-        for digest, start, stop in zip(digests, starts.tolist(), starts[1:].tolist())
+        for digest, start, stop in zip(digests, starts.tolist(), starts[last + 1].tolist())
     ]
 
 
-_chunks = text_function("array<struct<digest: long, first_word: int, end_word: int>>", chunks)
-
-
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
     """(doc_id, first_word, n_words, first_doc_id, removable) for each repeated passage.
 
-    A passage is a run of chunks that other documents hold too, of at least ``min_words`` words;
-    the words at its ends, up to the nearest chunk borders, are not counted. ``first_doc_id`` is
-    the smallest document that holds its longest chunk. The passage can be removed from all others.
+    A passage is made of overlapping stretches of at least ``min_words`` words, each of which
+    another document holds whole; the words at its ends, up to the nearest chunk borders, are not
+    counted. ``first_doc_id`` is the document that is the smallest to hold most of these stretches.
+    The passage can be removed from all others.
     Texts that are null or shorter than that have none, and rows that repeat an id are no
     documents of their own.
     """
-    pieces = docs.select("doc_id", F.explode(_chunks(docs["text"])).alias("chunk")).select("doc_id", "chunk.*")
+    stretches = text_function(_CHUNKS, partial(chunks, min_words=min_words))
+    pieces = docs.select("doc_id", F.explode(stretches(docs["text"])).alias("chunk")).select("doc_id", "chunk.*")
     shared = (
         pieces.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
@@ -72,15 +81,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     )
     found = pieces.join(shared, "digest").drop("digest").distinct()
     in_text = Window.partitionBy("doc_id").orderBy("first_word")
-    starts_run = F.coalesce(F.lag("end_word").over(in_text) < F.col("first_word"), F.lit(True))
+    starts_run = F.coalesce(F.lag("end_word").over(in_text) <= F.col("first_word"), F.lit(True))
     runs = found.withColumn("starts", starts_run.cast("int")).withColumn("run", F.sum("starts").over(in_text))
     return (
         runs.groupBy("doc_id", "run")
         .agg(
             F.min("first_word").alias("first_word"),
             (F.max("end_word") - F.min("first_word")).alias("n_words"),
-            F.max_by("first_doc_id", F.struct(F.col("end_word") - F.col("first_word"), "first_word")).alias("first_doc_id"),
+            F.mode("first_doc_id", True).alias("first_doc_id"),
         )
-        .where(F.col("n_words") >= min_words)
         .select("doc_id", "first_word", "n_words", "first_doc_id", (F.col("first_doc_id") < F.col("doc_id")).alias("removable"))
     )

@@ -36,3 +36,12 @@ def test_passages_of_fifty_words_are_found_and_clean_texts_left_alone(spark):
         assert holders[r["doc_id"]] - 1 <= r["first_word"] and r["n_words"] <= 56
         assert r["first_doc_id"] == r["doc_id"] % 40 and r["removable"] == (r["doc_id"] >= 40)
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_chunks_shared_with_a_different_text_each_are_no_passage(spark):
+    words = text(random.Random(3), 120)
+    rows = [(0, " ".join(words))]
+    for i in range(10, 110, 10):  # each holds twenty of the words, among others of its own
+        own = random.Random(i)
+        rows.append((i, " ".join([*text(own, 30), *words[i - 10 : i + 10], *text(own, 30)])))
+    assert repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
