@@ -88,9 +88,9 @@ def repeated_words(text_words: list[bytes]) -> np.ndarray:
 def assess(text: str | None) -> dict:
     """All measures of one text, the verdict on it, and the text without its failing lines.
 
-    Lines equal to an earlier line go with those that fail a rule. Characters in repeated
-    passages count as lost too, as the text says nothing new there. A null text has no words
-    and stays null.
+    Lines equal to an earlier line go with those that fail a rule, and their characters count as
+    lost. Words in repeated passages have a limit of their own. A null text has no words and stays
+    null.
     """
     text_words, whole = words(text), text or ""
     chars = len(whole) - sum(map(whole.count, WHITE_SPACE))
