@@ -50,8 +50,9 @@ def shingle_set(text: str | None) -> np.ndarray:
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that many documents hold, sorted, and how often each doubles.
 
-    They only set the order of shingles, on which no result depends. At most about
-    ``MOST_COMMON_KEPT`` of the commonest are kept, so that every task can have them.
+    They only set the order of shingles, on which no result depends. At most
+    ``MOST_COMMON_KEPT`` of the commonest are kept, so that every task can have them; a level that
+    doesn't fit is left out whole.
     """
     low = text_function("array<long>", lambda text: (shingle_set(text) >> _SHORT).astype(np.int64))
     counts = docs.select(F.explode(low(docs["text"])).alias("shingle")).groupBy("shingle").count()
@@ -59,8 +60,9 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts.where(F.col("count") >= COMMON).select("shingle", F.floor(F.log2("count")).cast("int").alias("level")),
         "common-shingles",
     )
-    least, held = 0, 0
-    for row in common.groupBy("level").count().orderBy(F.desc("level")).collect():
+    levels = common.groupBy("level").count().orderBy(F.desc("level")).collect()
+    least, held = levels[0]["level"] + 1 if levels else 0, 0
+    for row in levels:
         held += row["count"]
         if held > MOST_COMMON_KEPT:
             break

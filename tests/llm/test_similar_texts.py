@@ -78,6 +78,14 @@ def test_common_shingles_lengthen_the_prefix():
     assert st.prefix(sets[:1], common, np.full(len(common), 10))[0] == 1
 
 
+def test_a_level_of_common_shingles_that_is_too_large_is_left_out(spark, monkeypatch):
+    rows = [(i, "one two three four five six seven eight") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(st.common_shingles(docs)[0]) == 4
+    monkeypatch.setattr(st, "MOST_COMMON_KEPT", 3)
+    assert [len(found) for found in st.common_shingles(docs)] == [0, 0]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert st.similar_texts(docs).count() == 0
