@@ -55,6 +55,12 @@ _TAG_KINDS = [
 _MARKS = re.compile(r"[.,;:!?]")
 
 
+def _closes_itself(rest: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of a value without quotes."""
+    last = re.split(r"[\s\"']", rest)[-1]
+    return last.endswith("/") and "=" not in last
+
+
 class Page:
     """Nodes in page order, each with its parent, and the blocks of text with their nodes."""
 
@@ -74,6 +80,8 @@ class Page:
                 break
             at = tag.end()
             name = (tag["name"] or "").lower()
+            if name in ("svg", "math") and _closes_itself(tag["rest"]):
+                continue
             if name in _RAW and not tag["end"]:
                 end = re.compile(f"</{name}\\b[^>]*>?", re.I).search(html, at)
                 at = end.end() if end else len(html)

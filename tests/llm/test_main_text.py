@@ -27,6 +27,12 @@ def test_held_out_layouts(model):
     assert right >= 190
 
 
+def test_drawings_that_close_themselves_hide_nothing():
+    for tag in ("<svg/>", '<svg class="icon" />', '<math id="m"/>', "<svg hidden/>"):
+        assert [text for _, text in Page(f"<p>{tag}{PROSE}</p><p>End.</p>").blocks] == [PROSE, "End."]
+    assert [text for _, text in Page(f"<p><svg width=10/>label</svg>{PROSE}</p>").blocks] == [PROSE]
+
+
 def test_article_without_what_stands_around_it(model):
     html = f"""<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style><script>var a="</p>";</script></head>
     <body><nav><ul><li><a href=/a>One</a></li><li><a href=/b>Two</a></li></ul></nav>
