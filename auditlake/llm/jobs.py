@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm import licences, main_text, mixing, nearest, packing, personal_data, quality, repeats, similar_texts, web_archive
+from auditlake.llm import (
+    alignment,
+    byte_pairs,
+    clusters,
+    licences,
+    main_text,
+    mixing,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    similar_texts,
+    web_archive,
+)
 from auditlake.sources.tables import read_table
 
 
@@ -82,3 +96,25 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every long passage that a document shares with others."""
     return repeats.repeated_passages(read_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-dimensional vector, after ten rounds from eight random vectors."""
+    return clusters.cluster(read_table(spark, root, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers stand against each other in every document."""
+    return alignment.align(read_table(spark, root, "documents"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text that they decode to."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    tokens = docs.select("doc_id", byte_pairs.encode(F.col("text")).alias("tokens"))
+    return tokens.select(
+        "doc_id",
+        (F.length("tokens.ids") / byte_pairs.TOKEN.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+    )
