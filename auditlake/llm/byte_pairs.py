@@ -22,10 +22,12 @@ from auditlake.llm.piece_starts import piece_starts
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 TOKEN = np.dtype("<u4")
-MAX_KNOWN_PIECES = 600_000
+MAX_KNOWN_PIECES = 300_000
 LONGEST_KNOWN = 64
 BYTES_TOGETHER = 1 << 21
 
+_SINGLE_BYTES = [bytes([value]) for value in range(256)]
+
 
 class BytePairs:
     """A byte-pair vocabulary: ``ranks`` gives each token's bytes their id, lower ids merge first."""
@@ -44,6 +46,25 @@ class BytePairs:
         """The ids of one piece: the neighbours of lowest rank are merged first, from the left."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        return self._merge_long(piece) if len(piece) > LONGEST_KNOWN else self._merge_short(piece)
+
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """Looks at all neighbours for each merge, which is quick for few."""
+        rank, none = self.ranks.get, len(self.bytes)
+        parts = list(map(_SINGLE_BYTES.__getitem__, piece))
+        ranks = [rank(one + two, none) for one, two in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], none)
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], none)
+        return list(map(self.ranks.__getitem__, parts))
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Keeps all neighbours in a heap, so that the time hardly grows faster than the piece."""
         n = len(piece)
         end = list(range(1, n + 1))  # of the part that starts at each byte; 0 if none does any more
         before = list(range(-1, n - 1))
