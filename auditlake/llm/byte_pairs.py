@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.piece_starts import piece_starts
@@ -221,3 +223,28 @@ def decode(tokens: Column, path: str | None = None) -> Column:
         return pc.if_else(rows.is_valid(), column, pa.scalar(None, pa.binary()))
 
     return F.arrow_udf(run, returnType="binary").asNondeterministic()(tokens)
+
+
+def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text's tokens, and what they decode to.
+
+    The ids are digested as little-endian 32-bit numbers. Tokens are digested where they are made, a
+    few MB of text at a time, so none are moved. Null texts count as empty; rows that repeat an id each
+    give a row.
+    """
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digests(data: np.ndarray, bounds: list[int]) -> pa.Array:
+        return pa.array([sha256(data[first:end]).hexdigest() for first, end in zip(bounds, bounds[1:])], pa.string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_pairs(ranks_path(path))
+        for batch in batches:
+            for first, end, ids, ends, counts in encoded_groups(tokenizer, pc.fill_null(batch["text"], "")):
+                tokens = np.concatenate([[0], counts.cumsum()])
+                places = np.concatenate([[0], ends])[tokens].tolist()
+                columns = [pa.array(counts), digests(ids, tokens.tolist()), digests(tokenizer.decode(ids, ends), places)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, end - first), *columns], names)
+
+    ids = docs.select(F.col("doc_id").cast("long"), "text")
+    return ids.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

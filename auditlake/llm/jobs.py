@@ -110,11 +110,4 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's byte-pair tokens and of the text that they decode to."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    tokens = docs.select("doc_id", byte_pairs.encode(F.col("text")).alias("tokens"))
-    return tokens.select(
-        "doc_id",
-        (F.length("tokens.ids") / byte_pairs.TOKEN.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("tokens.ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(F.col("tokens")), 256).alias("decoded_sha256"),
-    )
+    return byte_pairs.token_digests(read_table(spark, root, "documents"))
