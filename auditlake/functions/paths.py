@@ -69,6 +69,13 @@ def path_hour(path: Column | str) -> Column:
     return F.try_make_timestamp(_digits(p, "y"), _digits(p, "m"), _digits(p, "d"), h, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
+def path_day(path: Column | str) -> Column:
+    """Date of the path from its y=, m= and d= segments; null if one is missing or the date impossible."""
+    p = as_col(path)
+    noon = F.try_make_timestamp(_digits(p, "y"), _digits(p, "m"), _digits(p, "d"), F.lit(12), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(noon) / 86400).cast("int"))
+
+
 def layout(path: Column | str) -> Column:
     """``schema_first`` if the type segment precedes ``y=``, ``date_first`` if ``y=`` comes
     first, else null."""

@@ -173,6 +173,16 @@ def to_text(v: Column, k: Column | None = None) -> Column:
     return _text(v)
 
 
+# A JSON string, or a whole number written with a fraction of zero.
+_STRING_OR_WHOLE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?\d+)\.0(?![\dE])'
+
+
+def canonical_json(v: Column) -> Column:
+    """A variant as text that is equal for equal JSON values: keys sorted, no spacing, and ``1.0``,
+    ``1.00`` and ``1`` alike. Only numbers of 10^7 and more in exponent form keep a form of their own."""
+    return F.regexp_replace(F.to_json(v), _STRING_OR_WHOLE, "$1$2")
+
+
 def json_path(path: str, literal: bool = False) -> str:
     """A JSON path for ``get_json_object`` that reads each step as one key."""
     steps = [path] if literal else key_path(path)

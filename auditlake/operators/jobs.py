@@ -13,7 +13,7 @@ stand-in key, so the join is a plain equi-join that adaptive execution can split
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Job types whose args carry the object type (token 1) and name (token 3).
@@ -116,6 +116,9 @@ def job_facts(events: DataFrame) -> DataFrame:
         F.max("projectName").alias("project_name"),
         F.max("projectLuid").alias("project_luid"),
         F.max("projectOwnerLuid").alias("project_owner_luid"),
+        F.max("siteLuid").alias("site_luid"),
+        F.max("taskId").alias("task_id"),
+        F.max(t).alias("last_event_at"),
         F.min(t).alias("created_at"),
         F.max(F.when(s.contains("queued"), t)).alias("_queued"),
         F.min(F.when(s.contains("started"), t)).alias("started_at"),
@@ -126,23 +129,24 @@ def job_facts(events: DataFrame) -> DataFrame:
     return facts.withColumn("queued_at", F.coalesce("_queued", "created_at")).drop("_queued")
 
 
-def as_of(events: DataFrame) -> DataFrame:
-    """One-row table: the latest eventTime over the whole source."""
-    return events.agg(F.max("eventTime").alias("as_of"))
+def as_of(facts: DataFrame) -> DataFrame:
+    """One-row table: the latest event time over all jobs."""
+    return facts.agg(F.max("last_event_at").alias("as_of"))
 
 
 def _seconds(a: Column, b: Column) -> Column:
     return F.unix_seconds(b) - F.unix_seconds(a)
 
 
-def with_durations(facts: DataFrame, events: DataFrame) -> DataFrame:
+def with_durations(facts: DataFrame) -> DataFrame:
     """Add queued, execution and total seconds; open ends are measured to ``as_of``.
 
-    ``as_of`` is a single-row aggregate, so it is broadcast to every task.
+    ``as_of`` is a single-row aggregate, so it is broadcast to every task. ``facts`` is read twice: a
+    caller that has them from raw events writes them first.
     """
     end = F.col("as_of")
     return (
-        facts.crossJoin(F.broadcast(as_of(events)))
+        facts.crossJoin(F.broadcast(as_of(facts)))
         .withColumn("queued_s", F.coalesce(_seconds(F.col("queued_at"), F.coalesce("started_at", end)), F.lit(0)))
         .withColumn("execution_s", F.coalesce(_seconds(F.col("started_at"), F.coalesce("completed_at", end)), F.lit(0)))
         .withColumn("total_s", _seconds(F.col("created_at"), F.coalesce("completed_at", end)))
@@ -166,8 +170,8 @@ def job_outcomes(events: DataFrame) -> DataFrame:
     return job_facts(events).select("job", "last_state", "error_message")
 
 
-def job_durations(events: DataFrame) -> DataFrame:
-    return with_durations(job_facts(events), events).select("job", "queued_s", "execution_s", "total_s", "total_d")
+def job_durations(facts: DataFrame) -> DataFrame:
+    return with_durations(facts).select("job", "queued_s", "execution_s", "total_s", "total_d")
 
 
 LIFECYCLE_COLUMNS = (
@@ -177,8 +181,8 @@ LIFECYCLE_COLUMNS = (
 )
 
 
-def job_lifecycle(events: DataFrame) -> DataFrame:
-    return with_durations(job_facts(events), events).select(*LIFECYCLE_COLUMNS)
+def job_lifecycle(facts: DataFrame) -> DataFrame:
+    return with_durations(facts).select(*LIFECYCLE_COLUMNS)
 
 
 def flag_job_bounds(events: DataFrame) -> DataFrame:
@@ -205,3 +209,63 @@ def outcome(last_state: Column) -> Column:
         .when(s.contains("succe"), F.lit("succeeded"))
         .otherwise(F.lit("open"))
     )
+
+
+def job_concurrency(facts: DataFrame) -> DataFrame:
+    """Per site and UTC day: the most jobs that ran at one instant, when first, and the job time spent.
+
+    Each job's run is cut at midnight, so days can be swept by themselves: a start adds one running job
+    and an end takes one away, ends first. How many run when an hour begins comes from the sums of earlier
+    hours, so a running sum covers one hour of one site, however busy the site is.
+    """
+    micros = F.unix_micros
+    day_length = F.lit(86_400_000_000)
+    runs = facts.crossJoin(F.broadcast(as_of(facts))).where(F.col("job").isNotNull()).select(
+        "site_luid", micros("started_at").alias("start"), micros(F.coalesce("completed_at", "as_of")).alias("end")
+    ).where("start < end")
+    first, last = F.floor(F.col("start") / day_length), F.floor((F.col("end") - 1) / day_length)
+    parts = runs.select("site_luid", "start", "end", F.explode(F.sequence(first, last)).alias("day_no")).select(
+        "site_luid", "day_no",
+        F.greatest("start", F.col("day_no") * day_length).alias("start"),
+        F.least("end", (F.col("day_no") + 1) * day_length).alias("end"),
+    )
+    ends = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
+    day = ["site_luid", "day_no"]
+    hour = F.floor((F.col("at") - F.col("day_no") * day_length) / F.lit(3_600_000_000))
+    steps = parts.select(*day, F.inline(ends)).groupBy(*day, hour.alias("hour"), "at").agg(F.sum("step").alias("step"))
+    before = Window.partitionBy(*day).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    opening = steps.groupBy(*day, "hour").agg(F.sum("step").alias("net")).select(
+        F.col("site_luid").alias("_site"), F.col("day_no").alias("_day"), F.col("hour").alias("_hour"),
+        F.coalesce(F.sum("net").over(before), F.lit(0)).alias("open"),
+    )
+    same = F.col("site_luid").eqNullSafe(F.col("_site")) & (F.col("day_no") == F.col("_day")) & (F.col("hour") == F.col("_hour"))
+    within = Window.partitionBy(*day, "hour").orderBy("at")
+    running = steps.join(opening, same).select(*day, "at", (F.col("open") + F.sum("step").over(within)).alias("jobs"))
+    peaks = running.groupBy(*day).agg(F.max(F.struct("jobs", (-F.col("at")).alias("early"))).alias("peak"))
+    spent = parts.groupBy(F.col("site_luid").alias("_site"), F.col("day_no").alias("_day")).agg(F.sum(F.col("end") - F.col("start")).alias("spent"))
+    return peaks.join(spent, F.col("site_luid").eqNullSafe(F.col("_site")) & (F.col("day_no") == F.col("_day"))).select(
+        "site_luid", F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"),
+        F.col("peak.jobs").alias("peak_jobs"), F.timestamp_micros(-F.col("peak.early")).alias("peak_at"),
+        (F.col("spent") / F.lit(1e6)).alias("job_seconds"),
+    )
+
+
+def failing_tasks(facts: DataFrame) -> DataFrame:
+    """Tasks whose last run failed: how often in a row, since when, and the last error.
+
+    Runs are ordered by completion, then job; those that neither failed nor succeeded don't count. The
+    last success is found first and joined back, so no task's runs are sorted in one place.
+    """
+    state = F.lower("last_state")
+    runs = facts.where("job is not null and completed_at is not null and task_id is not null").select(
+        "task_id", "error_message", F.struct("completed_at", "job").alias("run"),
+        F.when(state.contains("failed"), F.lit(True)).when(state.contains("succe"), F.lit(False)).alias("failed"),
+    )
+    success = runs.where(~F.col("failed")).groupBy("task_id").agg(F.max("run").alias("success"))
+    streak = runs.where("failed").join(success, "task_id", "left").where("success is null or run > success")
+    return streak.groupBy("task_id").agg(
+        F.count("*").alias("failures"),
+        F.min("run")["completed_at"].alias("failing_since"),
+        F.max("success")["completed_at"].alias("last_success"),
+        F.max(F.struct("run", "error_message"))["error_message"].alias("error_message"),
+    )

@@ -88,6 +88,11 @@ class Commit:
                            "committed_at": datetime.now(timezone.utc).isoformat()})
 
 
+def _as_commit(text: str) -> Commit:
+    d = json.loads(text)
+    return Commit(d["version"], d["dirs"], d["schema"], d.get("marks", {}), d.get("mode", ""))
+
+
 class Table:
     """A Parquet table with commit records (see module notes)."""
 
@@ -105,15 +110,10 @@ class Table:
         versions = self.commits()
         if not versions:
             return None
-        d = json.loads(_read_text(self.spark, f"{self.root}/_commits/{versions[-1]}.json"))
-        return Commit(d["version"], d["dirs"], d["schema"], d.get("marks", {}), d.get("mode", ""))
+        return _as_commit(_read_text(self.spark, f"{self.root}/_commits/{versions[-1]}.json"))
 
     def history(self) -> list[Commit]:
-        out = []
-        for v in self.commits():
-            d = json.loads(_read_text(self.spark, f"{self.root}/_commits/{v}.json"))
-            out.append(Commit(d["version"], d["dirs"], d["schema"], d.get("marks", {}), d.get("mode", "")))
-        return out
+        return [_as_commit(_read_text(self.spark, f"{self.root}/_commits/{v}.json")) for v in self.commits()]
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -145,6 +145,24 @@ class Table:
     def write_version(self, df: DataFrame, mode: str, marks: dict, keep_previous: bool) -> Commit:
         return self.commit([self.stage(df)], df.schema.json(), mode, marks, keep_previous)
 
+    def commit_at(self, version: int) -> Commit | None:
+        """The commit of one version, or None if there is none."""
+        path = f"{self.root}/_commits/{version}.json"
+        fs, p, _ = _jvm_fs(self.spark, path)
+        return _as_commit(_read_text(self.spark, path)) if fs.exists(p) else None
+
+    def added_since(self, version: int) -> list[str] | None:
+        """The data that commits after ``version`` added; None if they also took any away."""
+        then, now = self.commit_at(version), self.current()
+        if then is None or now is None or then.schema != now.schema or not set(then.dirs) <= set(now.dirs):
+            return None
+        return [d for d in now.dirs if d not in set(then.dirs)]
+
+    def read_dirs(self, dirs: list[str]) -> DataFrame:
+        """The rows of some of the current version's data directories."""
+        now = self.current()
+        return self.read(Commit(now.version, dirs, now.schema, now.marks, now.mode))
+
     def set_marks(self, marks: dict) -> Commit:
         """A commit that changes only marks (e.g. a destination's published mark)."""
         prev = self.current()
@@ -247,22 +265,23 @@ def load_replace(df: DataFrame, table: Table, strict: bool = False, source_empty
 def load_append(df: DataFrame, table: Table, increment_field: str, strict: bool = False,
                 mark=None, use_table_max: bool = True) -> dict:
     """Insert-only load. The first run loads everything; later runs load rows past the mark
-    (``mark`` if given, else the table's own maximum of ``increment_field``). Drift is checked
-    only when there are new rows: it rebuilds the table from the whole source, or fails in
-    strict mode."""
+    (``mark`` if given, else the table's own maximum of ``increment_field``). A table without such
+    a maximum is replaced by the whole source. Drift is checked only when there are new rows: it
+    rebuilds the table from the whole source, or fails in strict mode."""
     data = normalize_types(df)
     stored = table.read()
     last = mark
     if last is None and use_table_max and stored is not None:
         committed = table.current().marks.get("increment_max")
         last = committed if committed is not None else table_max(stored, increment_field)
-    if stored is None and mark is None:
-        c = table.write_version(data, "append", {"increment_max": _text(table_max(data, increment_field))}, False)
-        return {"table_key": table.key, "action": "loaded", "rows_written": table.read(c).count(), "version": c.version}
-    rows = new_rows(data, increment_field, last)
-    new_dir = table.stage(rows)
-    staged = table.spark.read.parquet(f"{table.root}/{new_dir}")
+    first_run = mark is None and last is None
+    new_dir = table.stage(data if first_run else new_rows(data, increment_field, last))
+    staged = table.spark.read.schema(data.schema).parquet(f"{table.root}/{new_dir}")
     n = staged.count()
+    if first_run:
+        c = table.commit([new_dir], data.schema.json(), "append",
+                         {"increment_max": _text(table_max(staged, increment_field))}, keep_previous=False)
+        return {"table_key": table.key, "action": "loaded", "rows_written": n, "version": c.version}
     if n == 0:
         return {"table_key": table.key, "action": "skipped", "rows_written": 0}
     if _check_drift(table, data, strict):

@@ -8,9 +8,11 @@ value instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.session import apply_output_settings
 
@@ -43,10 +45,44 @@ def _write(writer: DataFrameWriter, path: str, partition_by, mode: str, kind: st
         return
     beside = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
     writer.format(kind).save(beside.toString())
-    if not (fs.rename(target, beside.suffix("-replaced")) and fs.rename(beside, target)):
+    replaced = beside.suffix("-replaced")
+    if not fs.rename(target, replaced):
+        raise OSError(f"could not move the old table away from {path}")
+    if not fs.rename(beside, target):
+        fs.rename(replaced, target)  # the old table stays
         raise OSError(f"could not put the new table in place of {path}")
 
 
+NO_VALUE = "none"
+
+
+def write_parts(df: DataFrame, path: str, parts: dict[str, Column], gather: bool = True) -> str:
+    """Write Parquet partitioned by values derived from the rows, replacing an earlier output.
+
+    ``parts`` names each partition column with its value. Null and empty values share the partition
+    ``none``. The table's own columns all stay in the files, so they read back exactly as they were.
+    Unless the caller has dealt the rows itself, those of one partition are brought together first, so
+    that each has few files; Spark splits one that holds much of the table over several tasks.
+    """
+    for name, value in parts.items():
+        text = value.cast("string")
+        df = df.withColumn(name, F.when(text.isNull() | (text == ""), F.lit(NO_VALUE)).otherwise(text))
+    if gather:
+        df = df.hint("rebalance", *map(F.col, parts))
+    return write_parquet(df, path, partition_by=tuple(parts))
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: Iterable[str], keep: bool = False) -> DataFrame:
+    """Read what ``write_parts`` wrote, with the given schema; ``keep`` adds the partition columns.
+
+    Filters on the partition columns choose which files are read.
+    """
+    names = list(parts)
+    whole = T.StructType([*schema.fields, *(T.StructField(name, T.StringType()) for name in names)])
+    table = spark.read.schema(whole).parquet(path)
+    return table if keep else table.drop(*names)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
               mode: str = "overwrite") -> str:
     """CSV with a header in every file, columns in schema order, null as an empty field,

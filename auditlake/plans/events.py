@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import activity, jobs, presets, schema
+from auditlake.operators import activity, compaction, jobs, presets, schema, timeline
 from auditlake.operators.mapping import Mapping, matches_source, read_mappings, unify_events
-from auditlake.operators.sinks import write_parquet
+from auditlake.operators.sinks import read_parts, write_parquet, write_parts
 from auditlake.session import run_folder
 from auditlake.sources.tables import read_spread, read_table
 
@@ -138,6 +138,34 @@ def type_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return schema.type_conflicts(event_lines(spark, root), rules)
 
 
+def write_timeline(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the typed activity table and its quarantine in one pass over the raw lines.
+
+    Returns it with its partition columns: ``state_part`` (``event`` or ``quarantine``), ``type_part`` and
+    ``day_part``. Reports filter on them to read only the files that they need.
+    """
+    rows = timeline.timeline_rows(event_lines(spark, root))
+    parts = timeline.partitions()
+    write_parts(rows, path, parts)
+    return read_parts(spark, path, rows.schema, parts, keep=True)
+
+
+def activity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One typed table over all event types, whatever their key names."""
+    table = write_timeline(spark, root, f"{run_folder(spark, 'timeline')}/activity")
+    return table.where("state_part = 'event'").select(*timeline.TIMELINE_COLUMNS)
+
+
+def compact_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite all raw lines into few files per event type and day, and report on the files."""
+    out = run_folder(spark, "compacted")
+    lines = event_lines(spark, root)
+    needed = spark.read.parquet(write_parquet(compaction.files_needed(lines), f"{out}/_files_needed"))
+    dealt = compaction.spread_over_files(lines, needed)
+    write_parts(dealt, f"{out}/event_lines", compaction.groups(), gather=False)
+    return compaction.compaction_report(read_parts(spark, f"{out}/event_lines", dealt.schema, compaction.groups()))
+
+
 def daily_site_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_site_activity(event_lines(spark, root))
 
@@ -196,15 +224,32 @@ def job_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return jobs.job_outcomes(background_jobs_table(spark, root))
 
 
+def written_job_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per job, written once: what open jobs are measured to is only known from all of them."""
+    facts = jobs.job_facts(background_jobs_table(spark, root))
+    return spark.read.parquet(write_parquet(facts, run_folder(spark, "job_facts")))
+
+
 def job_durations(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.job_durations(background_jobs_table(spark, root))
+    return jobs.job_durations(written_job_facts(spark, root))
+
+
+def job_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and day: the most jobs running at once, when, and the job time spent."""
+    return jobs.job_concurrency(written_job_facts(spark, root))
+
+
+def failing_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled tasks that are failing now, with the length of the streak and the last error."""
+    return jobs.failing_tasks(jobs.job_facts(background_jobs_table(spark, root)))
 
 
 def job_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """End to end: write the unified job-event table, then the job-grain table from it."""
     out = run_folder(spark, "job_lifecycle")
     events = run_transform(spark, event_lines(spark, root), presets.background_jobs(), out)
-    path = write_parquet(jobs.job_lifecycle(events), f"{out}/job_lifecycle")
+    facts = spark.read.parquet(write_parquet(jobs.job_facts(events), f"{out}/_job_facts"))
+    path = write_parquet(jobs.job_lifecycle(facts), f"{out}/job_lifecycle")
     return spark.read.parquet(path)
 
 
@@ -226,8 +271,7 @@ def job_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_queue_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
-    events = background_jobs_table(spark, root)
-    d = jobs.with_durations(jobs.job_facts(events), events)
+    d = jobs.with_durations(written_job_facts(spark, root))
     q = lambda c: F.percentile_approx(c, [0.5, 0.95], accuracy)
     return d.groupBy("job_type").agg(
         F.count(F.lit(1)).alias("jobs"), q("queued_s").alias("_q"), q("execution_s").alias("_e"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import selection, snapshots
+from auditlake.operators import history, selection, snapshots
 from auditlake.operators.sinks import write_parquet
 from auditlake.session import run_folder
 from auditlake.sources.tables import read_table
@@ -94,3 +94,9 @@ def drift_check(spark: SparkSession, root: str, entity: str = "workbooks") -> Da
     stored = entity_table(entity_records(spark, root, _hour_parts(spark, root, entity, 2)))
     incoming = entity_table(entity_records(spark, root, _hour_parts(spark, root, entity, 0)))
     return snapshots.drift(stored, incoming)
+
+
+def entity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every entity over all landed snapshots, written as one table."""
+    found = history.entity_history(read_table(spark, root, "snapshot_records"), read_table(spark, root, "landed_files"))
+    return spark.read.parquet(write_parquet(found, f"{run_folder(spark, 'history')}/entity_history"))

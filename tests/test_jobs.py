@@ -31,7 +31,7 @@ ROWS = [
 
 def test_lifecycle_matches_direct_computation(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    got = {r.job: r.asDict() for r in jobs.job_lifecycle(df).collect()}
+    got = {r.job: r.asDict() for r in jobs.job_lifecycle(jobs.job_facts(df)).collect()}
     assert set(got) == {"abc", "j2", None, "j3", "j4"}
     a = got["abc"]
     assert a["events"] == 4
