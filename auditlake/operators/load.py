@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from auditlake.functions.values import iso_timestamp
 from auditlake.operators.sinks import write_parquet
 from auditlake.operators.snapshots import drift, normalize_types
+from auditlake.sources.directory import read_directory
 
 MODES = ("replace", "strict_replace", "append", "strict_append", "snapshot", "strict_snapshot")
 
@@ -293,6 +294,18 @@ def load_append(df: DataFrame, table: Table, increment_field: str, strict: bool
             "data_dir": new_dir}
 
 
+def load_directory(spark: SparkSession, folder: str, table: Table, increment_field: str, strict: bool = False) -> dict:
+    """Append what a drop directory holds past the table's maximum; without files the table stays as it is.
+
+    Every run reads the whole directory. CSV columns take the types that the table has for them.
+    """
+    stored = table.read()
+    source = read_directory(spark, folder, stored.schema if stored is not None else None)
+    if source is None:
+        return {"table_key": table.key, "action": "skipped", "rows_written": 0}
+    return load_append(source, table, increment_field, strict=strict)
+
+
 def load_snapshot(df: DataFrame | None, table: Table, snapshot_time: str | None, stored_mark: str | None,
                   strict: bool = False) -> dict:
     """Replace only when ``snapshot_time`` is strictly newer than ``stored_mark``. No mark or

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from auditlake.operators.load import Table
+from auditlake.operators.load import Table, _snapshot_newer, _text, new_rows, table_max
 
 MODES = ("upsert", "update", "overwrite")
 CURSOR = "source_version"
+THROUGH = "published_through"
 
 Insert = Callable[[DataFrame, Table, dict], None]
 
@@ -75,3 +76,44 @@ def sync(source: Table, target: Table, mode: str = "upsert", insert: Insert = ap
     rows = source.read(newest)
     replace_rows(rows, target, marks)
     return Sync("replace", "success", rows.count(), error)
+
+
+def sync_newer(source: Table, target: Table, mark: str | None, time_column: str | None = None, mode: str = "upsert",
+               insert: Insert = append_rows) -> tuple[Sync, str | None]:
+    """Ship what a loaded table holds past a destination's mark; returns the sync and the mark it left.
+
+    Rows whose ``time_column`` is after the mark are inserted. Without such a column the table is a snapshot,
+    and is sent whole when its snapshot time is newer. Without a mark, or in mode ``overwrite``, the whole table
+    is sent. ``mark`` is where the destination stood before it kept marks of its own; these count once it does.
+    A failed insert is handled as in ``sync``, and a mark only ever moves in the commit that brings its rows.
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown sync mode {mode}")
+    held = target.current()
+    mark = held.marks.get(THROUGH, mark) if held else mark
+    newest = source.current()
+    if newest is None:
+        return Sync("skip", "success", 0), mark
+    whole, error = mode == "overwrite" or mark is None, None
+    if time_column is None:
+        reached = newest.marks.get("snapshot_time")
+        if not whole and (reached is None or not _snapshot_newer(source.spark, reached, mark)):
+            return Sync("skip", "success", 0), mark
+    else:
+        rows = source.read() if whole else new_rows(source.read(), time_column, mark)
+        reached = _text(table_max(rows, time_column)) or mark
+        if not whole:
+            count = rows.count()
+            if not count:
+                return Sync("skip", "success", 0), mark
+            try:
+                insert(rows, target, {THROUGH: reached, CURSOR: newest.version})
+                return Sync("insert", "success", count), reached
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+                if mode == "update":
+                    return Sync("insert", "failed", 0, error), mark
+            reached = _text(table_max(source.read(), time_column))
+    rows = source.read()
+    replace_rows(rows, target, {THROUGH: reached, CURSOR: newest.version})
+    return Sync("replace", "success", rows.count(), error), reached

@@ -1,5 +1,6 @@
 """Job-lifecycle fields against a direct Python computation on made-up job events."""
 
+import random
 from datetime import datetime, timedelta
 
 from auditlake.operators import jobs
@@ -7,12 +8,13 @@ from auditlake.operators import jobs
 T0 = datetime(2026, 3, 1, 0, 0, 0)
 SCHEMA = ("jobLuid string, eventTime timestamp, eventState string, jobType string, objType string, "
           "objName string, objLuid string, args string, notes string, objOwnerName string, objOwnerLuid string, "
-          "objRepositoryUrl string, projectName string, projectLuid string, projectOwnerLuid string")
+          "objRepositoryUrl string, projectName string, projectLuid string, projectOwnerLuid string, siteLuid string, taskId long")
 
 
-def ev(job, minutes, state, jtype="RefreshExtracts", otype=None, oname=None, args=None, notes=None, oluid=None):
+def ev(job, minutes, state, jtype="RefreshExtracts", otype=None, oname=None, args=None, notes=None, oluid=None,
+       site=None, task=None):
     t = None if minutes is None else T0 + timedelta(minutes=minutes)
-    return (job, t, state, jtype, otype, oname, oluid, args, notes, None, None, None, None, None, None)
+    return (job, t, state, jtype, otype, oname, oluid, args, notes, None, None, None, None, None, None, site, task)
 
 
 ROWS = [
@@ -72,3 +74,41 @@ def test_imputation_tokens(spark):
     assert got["b"] == (None, "Only")
     assert got["c"] == ("A]", "")  # only "[" is removed; "]" stays on the last token
     assert got["d"] == (None, None)
+
+
+def test_peaks_and_job_time_equal_a_count_at_every_start(spark):
+    draw = random.Random(8)
+    rows, runs = [], []
+    for n in range(400):
+        start = draw.choice([draw.randint(0, 4 * 1440), 1440, 2880, 100])  # minutes; some at midnight or tied
+        length = draw.choice([0, 1, 30, 600, 3000])
+        site = draw.choice(["a", "a", "b", None])
+        rows += [ev(f"j{n}", start, "Started", site=site), ev(f"j{n}", start + length, "Success", site=site)]
+        if length:
+            runs.append((site, start, start + length))
+    rows += [ev("open", 10, "Started", site="b"), ev("late", 9000, "Queued"), ev(None, 5, "Started", site="b")]
+    runs.append(("b", 10, 9000))
+    expected = {}
+    for site in ("a", "b", None):
+        for day in range(7):
+            low, high = day * 1440, (day + 1) * 1440
+            parts = [(max(a, low), min(b, high)) for s, a, b in runs if s == site and a < high and b > low]
+            if parts:
+                peak, first = max((sum(a <= at < b for a, b in parts), -at) for at, _ in parts)
+                expected[site, day] = (peak, T0 + timedelta(minutes=-first), 60.0 * sum(b - a for a, b in parts))
+    got = jobs.job_concurrency(jobs.job_facts(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert {(r["site_luid"], (r["day"] - T0.date()).days): (r["peak_jobs"], r["peak_at"], r["job_seconds"]) for r in got} == expected
+
+
+def test_streaks_of_failures(spark):
+    def run(job, end, state, task, notes=None):
+        return ev(job, end, state, task=task, notes=notes)
+
+    rows = [
+        run("a1", 1, "Success", 1), run("a2", 2, "Failed", 1, "old"), run("a3", 3, "Cancelled", 1), run("a4", 3, "Failed", 1, "new"),
+        run("A4", 3, "Failed", 1, "new"), run("b1", 1, "Failed", 2, "never"), run("c1", 5, "Failed", 3), run("c2", 5, "Success", 3),
+        run("d2", 5, "failed", 4, None), run("d1", 5, "SUCCESS", 4), run("e1", 1, "Failed", None), run(None, 1, "Failed", 5), run("f", 1, "Started", 6),
+    ]
+    got = {r["task_id"]: tuple(r)[1:] for r in jobs.failing_tasks(jobs.job_facts(spark.createDataFrame(rows, SCHEMA))).collect()}
+    at = lambda minutes: T0 + timedelta(minutes=minutes)
+    assert got == {1: (2, at(2), at(1), "new"), 2: (1, at(1), None, "never"), 4: (1, at(5), at(5), None)}
