@@ -8,20 +8,21 @@ shortest passage: single chunks are short enough to meet by chance, each in anot
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.hashing import BYTE_VALUES, range_hashes
-from auditlake.llm.texts import text_function, words
+from auditlake.llm.texts import words
 
 CHUNK_WORDS = 4  # on average
 MIN_PASSAGE_WORDS = 25
 _ROLLING_STEPS = (1, 2, 4, 8)  # double the bytes that the hash covers, up to 16
 _CUT_BELOW = np.uint64(2**64 // CHUNK_WORDS)
-_CHUNKS = "array<struct<digest: long, first_word: int, end_word: int>>"
+TEXTS_TOGETHER = 500
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -38,15 +39,15 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def chunks(text: str | None, min_words: int = 1) -> list[dict]:
-    """The chunks of a text in order, with their digest and the words they cover.
+def chunks(text: str | None, min_words: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(digest, first word, end word) of the chunks of a text, in order.
 
     Each is taken together with as many of the next ones as make up ``min_words``; those too near
     the end of the text for that are left out.
     """
     text_words = words(text)
     if not text_words:
-        return []
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     data = np.frombuffer(b" ".join(text_words), np.uint8)
     gaps = np.flatnonzero(data == 32)
     cuts = np.flatnonzero(gear_hashes(data)[gaps] < _CUT_BELOW) if len(gaps) else gaps
@@ -54,11 +55,25 @@ def chunks(text: str | None, min_words: int = 1) -> list[dict]:
     starts = np.concatenate([[0], cuts + 1, [len(text_words)]])
     last = np.searchsorted(starts[1:], starts[:-1] + min_words)
     last = last[last < len(end)]
-    digests = range_hashes(data, first[: len(last)], end[last]).astype(np.int64).tolist()
-    return [
-        {"digest": digest, "first_word": start, "end_word": stop}
-        for digest, start, stop in zip(digests, starts.tolist(), starts[last + 1].tolist())
-    ]
+    return range_hashes(data, first[: len(last)], end[last]).astype(np.int64), starts[: len(last)], starts[last + 1]
+
+
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, digest, first_word, end_word) of every stretch of every text, some texts at a time."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS_TOGETHER):
+                part = batch.slice(first, TEXTS_TOGETHER)
+                found = [chunks(text.as_py(), min_words) for text in part["text"]]
+                rows = np.repeat(np.arange(len(part)), [len(digests) for digests, _, _ in found])
+                digests, starts, ends = map(np.concatenate, zip(*found))
+                columns = [pa.array(digests), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(rows)), *columns], names)
+
+    names = ["doc_id", "digest", "first_word", "end_word"]
+    ids = docs.select(F.col("doc_id").cast("long"), "text")
+    return ids.mapInArrow(cut, "doc_id long, digest long, first_word int, end_word int")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
@@ -71,8 +86,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     Texts that are null or shorter than that have none, and rows that repeat an id are no
     documents of their own.
     """
-    stretches = text_function(_CHUNKS, partial(chunks, min_words=min_words))
-    pieces = docs.select("doc_id", F.explode(stretches(docs["text"])).alias("chunk")).select("doc_id", "chunk.*")
+    pieces = _stretches(docs, min_words)
     shared = (
         pieces.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))

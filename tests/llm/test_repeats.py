@@ -7,13 +7,18 @@ def text(draw, n):
     return ["".join(draw.choices("abcdefghij", k=draw.randint(2, 8))) for _ in range(n)]
 
 
+def chunks(text):
+    names = ("digest", "first_word", "end_word")
+    return [dict(zip(names, row)) for row in zip(*(column.tolist() for column in repeats.chunks(text)))]
+
+
 def test_chunks_cover_the_text_and_resist_shifts():
     words = text(random.Random(1), 3000)
-    whole, shifted = repeats.chunks(" ".join(words)), repeats.chunks("new words " + "\n".join(words))
+    whole, shifted = chunks(" ".join(words)), chunks("new words " + "\n".join(words))
     assert [c["first_word"] for c in whole[1:]] == [c["end_word"] for c in whole[:-1]]
     assert whole[-1]["end_word"] == 3000 and 500 < len(whole) < 1100
     assert len({c["digest"] for c in whole} - {c["digest"] for c in shifted}) <= 3
-    assert repeats.chunks(None) == repeats.chunks(" \n") == [] and len(repeats.chunks("x" * 100_000)) == 1
+    assert chunks(None) == chunks(" \n") == [] and len(chunks("x" * 100_000)) == 1
 
 
 def test_passages_of_fifty_words_are_found_and_clean_texts_left_alone(spark):
