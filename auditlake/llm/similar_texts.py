@@ -8,6 +8,7 @@ prefix and in return needs more shared shingles before its full set is compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +30,7 @@ COMPARISON_COST = 16  # postings that could be made in the time of one compariso
 
 _SHORT = np.uint64(16)  # bits dropped from a hash where a rare mix-up only costs a comparison
 FLAG_BITS = 1 << 25
+TEXTS_COUNTED_TOGETHER = 1000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -47,6 +49,16 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(range_hashes(joined, first, end))
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, documents) for some texts at a time: how many of them hold each shingle."""
+    for batch in batches:
+        for first in range(0, len(batch), TEXTS_COUNTED_TOGETHER):
+            texts = batch["text"].slice(first, TEXTS_COUNTED_TOGETHER)
+            held = np.concatenate([shingle_set(text.as_py()) >> _SHORT for text in texts])
+            counts = [pa.array(column.astype(np.int64)) for column in np.unique(held, return_counts=True)]
+            yield pa.RecordBatch.from_arrays(counts, ["shingle", "documents"])
+
+
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that many documents hold, sorted, and how often each doubles.
 
@@ -54,8 +66,11 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ``MOST_COMMON_KEPT`` of the commonest are kept, so that every task can have them; a level that
     doesn't fit is left out whole.
     """
-    low = text_function("array<long>", lambda text: (shingle_set(text) >> _SHORT).astype(np.int64))
-    counts = docs.select(F.explode(low(docs["text"])).alias("shingle")).groupBy("shingle").count()
+    counts = (
+        docs.select("text").mapInArrow(_count_shingles, "shingle long, documents long")
+        .repartition("shingle")  # counted already where they were made; a second map there would only take memory
+        .groupBy("shingle").agg(F.sum("documents").alias("count"))
+    )
     common = stored(
         counts.where(F.col("count") >= COMMON).select("shingle", F.floor(F.log2("count")).cast("int").alias("level")),
         "common-shingles",
