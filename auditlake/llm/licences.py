@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 RARE_WORDS = 8
 MIN_SHARE = 0.6
 
-# Opening words of common licence notices, and the phrases that must be in them.
+_GNU = (
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu {0} public license "
+    "as published by the free software foundation either version {1} of the license or at your option any later version"
+)
+
+# Opening words of common licence notices, and the phrases that must be in them, apart where there is a "...".
 TEMPLATES = {
     "mit": [
         ("released under the mit license", "mit license"),
@@ -30,10 +36,22 @@ TEMPLATES = {
         ),
     ],
     "apache-2.0": [("licensed under the apache license version 2 0", "apache license version 2 0")],
-    "gpl-2.0": [("licensed under the gnu general public license version 2", "general public license version 2")],
-    "gpl-3.0": [("licensed under the gnu general public license version 3", "general public license version 3")],
-    "lgpl": [("licensed under the gnu lesser general public license", "lesser general public license")],
-    "agpl": [("licensed under the gnu affero general public license", "affero general public license")],
+    "bsl-1.0": [
+        ("distributed under the boost software license version 1 0", "boost software license version 1 0"),
+        (
+            "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+            "and accompanying documentation covered by this license",
+            "any person or organization obtaining a copy",
+        ),
+    ],
+    "gpl-2.0": [("licensed under the gnu general public license version 2", "general public license version 2"),
+                (_GNU.format("general", 2), "gnu general public license ... version 2 of the license")],
+    "gpl-3.0": [("licensed under the gnu general public license version 3", "general public license version 3"),
+                (_GNU.format("general", 3), "gnu general public license ... version 3 of the license")],
+    "lgpl": [("licensed under the gnu lesser general public license", "lesser general public license"),
+             (_GNU.format("lesser general", 3), "gnu lesser general public license ... of the license")],
+    "agpl": [("licensed under the gnu affero general public license", "affero general public license"),
+             (_GNU.format("affero general", 3), "gnu affero general public license ... of the license")],
     "mpl-2.0": [
         (
             "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -65,6 +83,15 @@ TEMPLATES = {
     "cc0": [("dedicated to the public domain under cc0 1 0 universal", "cc0 1 0")],
 }
 
+# Identifiers that a file's "SPDX-License-Identifier" line can name, by label.
+SPDX = {
+    "mit": ["mit"], "apache-2.0": ["apache 2 0"], "bsl-1.0": ["bsl 1 0"], "gpl-2.0": ["gpl 2 0"], "gpl-3.0": ["gpl 3 0"],
+    "lgpl": ["lgpl 2 1", "lgpl 3 0"], "agpl": ["agpl 3 0"], "mpl-2.0": ["mpl 2 0"], "bsd": ["bsd 2 clause", "bsd 3 clause"],
+    "isc": ["isc"], "unlicense": ["unlicense"], "cc-by-nc": ["cc by nc 4 0"], "cc-by-sa": ["cc by sa 4 0"], "cc0": ["cc0 1 0"],
+}
+for _label, _names in SPDX.items():
+    TEMPLATES[_label] += [(f"spdx license identifier {name}",) * 2 for name in _names]
+
 # Lower case for A-Z; everything below 128 but letters and digits separates words.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -78,9 +105,9 @@ def licence_words(text: str | None) -> list[bytes]:
 
 _BASE = {label: tuple(phrase.encode().split()) for phrase, label in BASE_PHRASES.items()}
 _NOTICES = [
-    (label, tuple(words.encode().split()), tuple(phrase.encode().split()))
+    (label, tuple(words.encode().split()), [tuple(phrase.encode().split()) for phrase in phrases.split("...")])
     for label, notices in TEMPLATES.items()
-    for words, phrase in notices
+    for words, phrases in notices
 ]
 VOCABULARY = frozenset(word for _, words, _ in _NOTICES for word in words).union(*_BASE.values())
 
@@ -125,7 +152,7 @@ class LicenceIndex:
 
     def notices(self, text_words: list[bytes], present: frozenset[bytes]) -> dict[str, float]:
         """Labels of the licence notices in a text with the share of their words found in place."""
-        possible = {i for i, (_, _, phrase) in enumerate(_NOTICES) if present.issuperset(phrase)}
+        possible = {i for i, (_, _, phrases) in enumerate(_NOTICES) if present.issuperset(chain(*phrases))}
         found: dict[str, float] = {}
         if not possible:
             return found
@@ -142,10 +169,10 @@ class LicenceIndex:
                     if notice in possible:
                         agreed[notice, place - position] += self.rarity[word]
         for (notice, start), weight in agreed.items():
-            label, notice_words, phrase = _NOTICES[notice]
+            label, notice_words, phrases = _NOTICES[notice]
             sought = sum(sorted((self.rarity[w] for w in notice_words), reverse=True)[:RARE_WORDS])
             there = text_words[max(0, start) : start + len(notice_words)]
-            if weight >= sought / 4 and starts(there, phrase):
+            if weight >= sought / 4 and all(starts(there, phrase) for phrase in phrases):
                 pairs = zip(notice_words[max(0, -start) :], there)
                 share = sum(self.rarity[a] for a, b in pairs if a == b) / sum(map(self.rarity.get, notice_words))
                 if share >= MIN_SHARE:

@@ -12,12 +12,13 @@ from auditlake.llm.quality import with_text
 from auditlake.llm.texts import text_function
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "iban", "national_id", "credential")
+KINDS = (*BASE_KINDS, "iban", "national_id", "credential", "listed_card", "listed_phone")
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 
 # Score of a span by its form alone, and words close by that raise it.
-_FORM_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_id": 0.3, "credential": 0.6}
+_FORM_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_id": 0.3, "credential": 0.6,
+               "listed_card": 0.7, "listed_phone": 0.6}
 _CONTEXT = {
     "email": r"e-?mail|contact|write to",
     "ip": r"\bip\b|host|server|address",
@@ -26,6 +27,8 @@ _CONTEXT = {
     "iban": r"iban|account|bank",
     "national_id": r"\bssn\b|social security|national id|tax id",
     "credential": r"login|user|secret|private",
+    "listed_card": r"cards|visa|credit|payment",
+    "listed_phone": r"phone|call|\btel\b|mobile|fax",
 }
 _CONTEXT = {kind: re.compile(f"(?i){pattern}") for kind, pattern in _CONTEXT.items()}
 
@@ -39,6 +42,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _CREDENTIAL = re.compile(r"(?i)(?<![a-z])(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{8,}+)")
+_KEY = re.compile(
+    r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])|"
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:[^-]++|-(?!----END))*+(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"
+)
+_ONE_CARD = re.compile(r"(?<![0-9])[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])")
+_DIGIT_GROUP = re.compile(r"[0-9]++")
 
 Span = tuple[int, int]
 
@@ -79,17 +88,43 @@ def ip_addresses(text: str) -> Iterator[Span]:
                 yield four[0].start(), four[3].end()
 
 
+def _digits(text: str) -> str:
+    return re.sub(r"[^0-9]", "", text)
+
+
+def _is_card(digits: str) -> bool:
+    return 16 <= len(digits) <= 19 and luhn(digits)
+
+
+def _is_phone(digits: str) -> bool:
+    return 8 <= len(digits) <= 15
+
+
 def cards(text: str) -> Iterator[Span]:
-    for match in _DIGITS.finditer(text):
-        digits = match.group().replace(" ", "").replace("-", "")
-        if 16 <= len(digits) <= 19 and luhn(digits):
-            yield match.span()
+    return (match.span() for match in _DIGITS.finditer(text) if _is_card(_digits(match.group())))
+
+
+def listed_cards(text: str) -> Iterator[Span]:
+    """Card numbers within longer runs of digits, as where several stand side by side."""
+    for run in _DIGITS.finditer(text):
+        if run.end() - run.start() > 12 and not _is_card(_digits(run.group())):
+            yield from (match.span() for match in _ONE_CARD.finditer(text, *run.span()) if luhn(_digits(match.group())))
 
 
 def phones(text: str) -> Iterator[Span]:
-    for match in _PHONE.finditer(text):
-        if 8 <= len(re.sub(r"[^0-9]", "", match.group())) <= 15:
-            yield match.span()
+    return (match.span() for match in _PHONE.finditer(text) if _is_phone(_digits(match.group())))
+
+
+def listed_phones(text: str) -> Iterator[Span]:
+    """Phone numbers that other numbers follow: what comes before an address, or the longest whole start."""
+    for run in _PHONE.finditer(text):
+        if len(_digits(run.group())) > 15:
+            address = next(ip_addresses(run.group()), None)
+            groups = list(_DIGIT_GROUP.finditer(run.group(), 0, address[0] if address else len(run.group())))
+            while groups and sum(len(group.group()) for group in groups) > 15:
+                groups.pop()
+            if groups and _is_phone("".join(group.group() for group in groups)):
+                yield run.start(), run.start() + groups[-1].end()
 
 
 def ibans(text: str) -> Iterator[Span]:
@@ -104,8 +139,10 @@ def national_ids(text: str) -> Iterator[Span]:
 
 
 def credentials(text: str) -> Iterator[Span]:
-    """Values given to a password, token or key."""
-    return (match.span(1) for match in (_CREDENTIAL.finditer(text) if "=" in text or ":" in text else ()))
+    """Values given to a password, token or key, and keys that show by their form."""
+    given = [match.span(1) for match in (_CREDENTIAL.finditer(text) if "=" in text or ":" in text else ())]
+    formed = [match.span() for match in (_KEY.finditer(text) if "IA" in text or "PRIVATE KEY-----" in text else ())]
+    return iter(sorted({*given, *formed}))
 
 
 _FINDERS = {
@@ -116,6 +153,8 @@ _FINDERS = {
     "iban": ibans,
     "national_id": national_ids,
     "credential": credentials,
+    "listed_card": listed_cards,
+    "listed_phone": listed_phones,
 }
 
 

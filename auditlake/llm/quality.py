@@ -18,7 +18,8 @@ MAX_REPEATED_PERCENT = 30
 MAX_LOST_PERCENT = 40
 
 _WEIGHTS = np.random.default_rng(1).integers(1, 2**63, (3, 2), np.uint64) * np.uint64(2) + np.uint64(1)
-_SENTENCE_MARK = re.compile(r"[.,;:!?…。]")
+_SENTENCE_MARK = re.compile(r"[.,;:!?…。，、！？；：।॥؟،؛۔።፣།་၊။។]")  # also of Chinese, Indic, Arabic, Ethiopic, Tibetan, Burmese, Khmer
+SHORT_LINE = 4  # words; shorter lines may repeat, as in verse, lists and code
 _SHOUT = re.compile(r"[!?]{2,}")
 _SEPARATORS = "|»›•·>"
 _NAVIGATION = re.compile(
@@ -89,7 +90,7 @@ def assess(text: str | None) -> dict:
     """All measures of one text, the verdict on it, and the text without its failing lines.
 
     Lines equal to an earlier line go with those that fail a rule, and their characters count as
-    lost. Words in repeated passages have a limit of their own. A null text has no words and stays
+    lost; only short and indented lines may repeat, since verse, lists and code need them. Words in repeated passages have a limit of their own. A null text has no words and stays
     null.
     """
     text_words, whole = words(text), text or ""
@@ -101,7 +102,8 @@ def assess(text: str | None) -> dict:
         again = bool(bare) and line in seen
         n_dup_lines += again
         seen.add(line)
-        if bare and (again or line_fault(bare)):
+        surplus = again and not line[0].isspace() and len(bare.split()) >= SHORT_LINE
+        if bare and (surplus or line_fault(bare)):
             lost += len(line) - sum(map(line.count, WHITE_SPACE))
         else:
             left.append(line)

@@ -29,7 +29,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.closes[number] = token.endswith("</w>")
@@ -52,11 +52,13 @@ class WordTokenizer:
                 out.append(b"".join(found))
         return out
 
-    @staticmethod
-    def _words(text: str) -> list[bytes]:
-        """The words to look up; none where what becomes of a character depends on others."""
+    def _words(self, text: str) -> list[bytes]:
+        """The words to look up; none where what becomes of a character depends on others.
+
+        That is also so in the name of a special token, which the tokenizer gives the token's own id.
+        """
         lower = text.lower()
-        if "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
+        if any(name in text for name in self.special) or "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
             return []
         return lower.encode().split()
 

@@ -46,3 +46,14 @@ def test_rarities_come_from_all_documents(spark):
     labels = docs.select("doc_id", licences.licence_scan(docs["text"], scan).alias("f")).select("doc_id", "f.labels")
     assert sorted(map(tuple, labels.collect())) == [(1, "gpl,gpl-3.0")] * 2 + [(2, ""), (3, ""), (4, "")]
     assert licences.corpus_index(docs.limit(0)).scan(GPL)["labels"] == "gpl,gpl-3.0"
+
+
+def test_usual_headers_and_identifiers_are_known():
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = {
+        gnu.format(2): "gpl,gpl-2.0", gnu.format(3): "gpl,gpl-3.0", "# SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "bsl-1.0", "a fair copy of the license": "",
+    }
+    index = licences.LicenceIndex(100, {})
+    assert {text: index.scan(text)["labels"] for text in cases} == cases

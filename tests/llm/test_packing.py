@@ -20,9 +20,7 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    plain = Tokenizer.from_file(vocabulary_path())
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(vocabulary_path())
 
 
 def test_looked_up_words_give_the_tokenizers_ids(tokenizer):
@@ -32,6 +30,11 @@ def test_looked_up_words_give_the_tokenizers_ids(tokenizer):
     assert found[-1] == b""
 
 
+def test_the_name_of_a_special_token_gives_its_id():
+    (ids,) = WordTokenizer(vocabulary_path()).encode(["one <|endoftext|> two"])
+    assert np.frombuffer(ids, "<u4").tolist()[1] == 49407
+
+
 def test_fillings_use_every_piece_once_and_fit():
     draw = random.Random(3)
     for _ in range(100):

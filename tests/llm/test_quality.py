@@ -59,3 +59,11 @@ def test_clean_documents_keeps_columns_rows_and_good_text(spark):
     assert kept.columns == docs.columns
     assert [tuple(r) for r in kept.collect()] == [(1, CLEAN, "en", len(CLEAN), "x")] * 2
     assert quality.clean_documents(docs.limit(0)).count() == 0
+
+
+def test_other_scripts_and_code_are_not_harmed():
+    draw = random.Random(1)
+    hindi = " ".join("".join(draw.choices("कखगघचछजझ", k=4)) for _ in range(60)) + " ।"
+    assert quality.assess(hindi)["kept"]
+    code = "def f(x):\n    if x:\n        return 0\n    return 1\n\ndef g(y):\n    if y:\n        return 0\n    return 2\n# what both do, in short\n"
+    assert quality.assess(code)["cleaned"] == code and quality.assess(code)["n_dup_lines"] == 1
