@@ -30,6 +30,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = os.path.commonprefix(self.special)
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.closes[number] = token.endswith("</w>")
@@ -58,11 +59,15 @@ class WordTokenizer:
         That is also so in the name of a special token, which the tokenizer gives the token's own id.
         """
         lower = text.lower()
-        if any(name in text for name in self.special) or "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
+        if self._names_special(text) or "Σ" in text or not (is_normalized("NFC", text) and is_normalized("NFC", lower)):
             return []
         return lower.encode().split()
 
+    def _names_special(self, text: str) -> bool:
+        return self.mark in text and any(name in text for name in self.special)
+
     def _ids(self, text: str) -> np.ndarray:
+        self.tokenizer.encode_special_tokens = not self._names_special(text)  # the search for them is slow
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
     def _learn(self, new_words: set[bytes]) -> dict[bytes, bytes]:
