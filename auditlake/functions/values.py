@@ -1,8 +1,8 @@
 """Lenient typing of raw JSON event values, as JVM-side column expressions.
 
 A raw line is parsed once into ``map<string, variant>``: one entry per top-level key, each value
-keeping its JSON kind (string, number, boolean, object, array or null). Repeated keys keep the
-last value, as common JSON readers do. Output columns are then typed from the variant with the
+keeping its JSON kind (string, number, boolean, object, array or null). Of repeated keys the
+first value counts. Output columns are then typed from the variant with the
 rules below; a value that cannot be typed becomes null, never an error.
 
 * timestamp: ISO 8601 text with ``T``; the offset is honoured, text with no zone is UTC,
@@ -199,6 +199,8 @@ def text_in_order(v: Column, line: Column, path: str, literal: bool = False) ->
     values never pay for the second read.
     """
     t = _text(v)
+    if "'" in path:
+        return t  # ``get_json_object`` can't name such a key: the value's own text, with its keys sorted
     reread = t.startswith("{") | t.startswith("[") | F.schema_of_variant(v).startswith("DECIMAL")
     return F.when(reread, F.get_json_object(line, json_path(path, literal))).otherwise(t)
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 EXTRACT_JOB_TYPES = ("CreateExtracts", "EncryptExtracts", "EnqueueDataAlerts", "MaterializeViews", "RefreshExtracts")
 # Job type whose args carry the object name as token 2.
 FULL_REFRESH_JOB_TYPE = "ExtractServiceFullRefreshExtractTask"
+# Job types that bring an item's data up to date.
+REFRESH_JOB_TYPES = ("RefreshExtracts", "CreateExtracts", "ExtractServiceFullRefreshExtractTask")
 # Item types recognised case-insensitively, with their canonical spelling.
 ITEM_TYPES = {"datasource": "Datasource", "flow": "Flow", "publishedconnection": "PublishedConnection", "workbook": "Workbook"}
 
@@ -118,6 +120,7 @@ def job_facts(events: DataFrame) -> DataFrame:
         F.max("projectOwnerLuid").alias("project_owner_luid"),
         F.max("siteLuid").alias("site_luid"),
         F.max("taskId").alias("task_id"),
+        F.max(F.col("jobType").isin(*REFRESH_JOB_TYPES)).alias("refreshes"),
         F.max(t).alias("last_event_at"),
         F.min(t).alias("created_at"),
         F.max(F.when(s.contains("queued"), t)).alias("_queued"),

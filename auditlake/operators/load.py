@@ -128,9 +128,14 @@ class Table:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{d}" for d in c.dirs])
 
+    @staticmethod
+    def new_name() -> str:
+        """A name for a data directory that no other load has."""
+        return uuid.uuid4().hex
+
     def stage(self, df: DataFrame) -> str:
         """Write rows to a new data directory that no commit names yet."""
-        new_dir = f"data/{uuid.uuid4().hex}"
+        new_dir = f"data/{self.new_name()}"
         write_parquet(df, f"{self.root}/{new_dir}")
         return new_dir
 

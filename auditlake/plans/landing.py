@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators import catalog, landing, lookups, selection
 from auditlake.operators.mapping import select_sources as scope_sources
+from auditlake.operators.sinks import write_parquet
 from auditlake.session import run_folder
 from auditlake.sources.tables import read_table
 
@@ -98,14 +99,23 @@ def plan_event_extract(spark: SparkSession, root: str, start: str, end: str, typ
     return landing.presence(listed, landed(spark, root)).select("path", "listed_size", "status")
 
 
-def extract_event_files(spark: SparkSession, root: str, as_of: str = "2026-03-29T00:00:00Z",
-                        types: tuple[str, ...] = ("background_job", "vizql_http_request", "Login")) -> DataFrame:
-    """Extract plan for events over the default two-day lookback before ``as_of``, for every
-    active site of the newest site list.
+def _land_pending(spark: SparkSession, root: str, plan: DataFrame, destination: str | None) -> DataFrame:
+    """Copy the pending files of an extract plan from the source lake; returns the plan, written.
 
-    ``landing.replicate`` copies the pending files when a source lake root is given to
-    ``run_event_extract``.
+    Each file's status and size go to a report beside the tree, with the run's outcome (``degraded`` if
+    any copy failed).
     """
+    tree = destination or run_folder(spark, "landing-tree")
+    plan = _written(plan, "extract-plan")
+    copied = landing.land_files(plan.where("status = 'pending'"), read_table(spark, root, "source_files"), tree)
+    results = _written(copied, "extract-copies")
+    outcome = "success" if results.where("status = 'failed'").isEmpty() else "degraded"
+    write_parquet(results.withColumn("run_outcome", F.lit(outcome)), f"{tree}/_report", mode="append")
+    return plan
+
+
+def event_extract_plan(spark: SparkSession, root: str, as_of: str, types: tuple[str, ...]) -> DataFrame:
+    """Files of the default lookback before ``as_of``, for every active site of the newest site list."""
     from datetime import datetime, timedelta, timezone
     end = datetime.fromisoformat(as_of.replace("Z", "+00:00")).astimezone(timezone.utc)
     start = end - timedelta(days=EVENT_LOOKBACK_DAYS)
@@ -114,9 +124,20 @@ def extract_event_files(spark: SparkSession, root: str, as_of: str = "2026-03-29
     return plan_event_extract(spark, root, start.strftime(fmt), end.strftime(fmt), types, sites.select("site_luid"))
 
 
-def run_event_extract(spark: SparkSession, root: str, src_root: str, dst_root: str, **kw) -> tuple[DataFrame, DataFrame]:
-    """Plan, then copy every pending file; returns per-file results and the run outcome."""
-    plan = extract_event_files(spark, root, **kw)
+EXTRACTED_TYPES = ("background_job", "vizql_http_request", "Login")
+
+
+def extract_event_files(spark: SparkSession, root: str, as_of: str = "2026-03-29T00:00:00Z",
+                        types: tuple[str, ...] = EXTRACTED_TYPES, destination: str | None = None) -> DataFrame:
+    """Extract recent events: copy the planned files that have not landed, and return every planned file
+    with its status before the run."""
+    return _land_pending(spark, root, event_extract_plan(spark, root, as_of, types), destination)
+
+
+def run_event_extract(spark: SparkSession, root: str, src_root: str, dst_root: str, as_of: str = "2026-03-29T00:00:00Z",
+                      types: tuple[str, ...] = EXTRACTED_TYPES) -> tuple[DataFrame, DataFrame]:
+    """The same from a lake of files: copy every pending file between roots; returns results and outcome."""
+    plan = event_extract_plan(spark, root, as_of, types)
     results = landing.replicate(plan.where(F.col("status") == "pending"), src_root, dst_root)
     return results, landing.run_outcome(results)
 
@@ -146,9 +167,10 @@ def replicate_pending_files(spark: SparkSession, root: str, destination: str | N
 
 def extract_snapshot_files(spark: SparkSession, root: str, as_of: str = "2026-03-29T00:00:00Z",
                            types: tuple[str, ...] = ("users", "groups", "workbooks", "datasources", "projects", "flows"),
-                           cadence: str = "daily", gap_action: str = "warn") -> DataFrame:
-    """Extract plan for entity snapshots: delivery-gap report first, then the newest hour per
-    entity and site among listed candidates in the lookback window, with landing status."""
+                           cadence: str = "daily", gap_action: str = "warn", destination: str | None = None) -> DataFrame:
+    """Extract entity snapshots: report delivery gaps, then copy what has not landed of the newest hour
+    per entity and site among listed candidates in the lookback window. Returns each file of that hour
+    with its status before the run; the gaps are written to ``_gaps`` beside the landed tree."""
     from datetime import datetime, timedelta, timezone
     from auditlake.functions import paths as P
     from auditlake.functions.times import lit_ts
@@ -156,7 +178,10 @@ def extract_snapshot_files(spark: SparkSession, root: str, as_of: str = "2026-03
     end = datetime.fromisoformat(as_of.replace("Z", "+00:00")).astimezone(timezone.utc)
     start = end - SNAPSHOT_LOOKBACK_INTERVALS * step
     fmt = "%Y-%m-%dT%H:%M:%SZ"
-    selection.enforce_gap_action(selection.delivery_gaps(landed(spark, root), types, as_of, cadence), gap_action)
+    destination = destination or run_folder(spark, "landing-tree")
+    gaps = selection.delivery_gaps(landed(spark, root), types, as_of, cadence)
+    if gap_action != "ignore":
+        write_parquet(selection.enforce_gap_action(gaps, gap_action), f"{destination}/_gaps")
     p = F.col("path")
     hour = P.path_hour(p)
     cands = listing(spark, root).where(
@@ -171,7 +196,7 @@ def extract_snapshot_files(spark: SparkSession, root: str, as_of: str = "2026-03
                       & (F.coalesce(cands["site_luid"], F.lit("\u0000")) == newest["_s"])
                       & (cands["snapshot_hour"] == newest["_max"])).select(cands["*"])
     tagged = landing.presence(kept, landed(spark, root))
-    return tagged.select("path", "entity_type", "site_luid", "snapshot_hour", "status")
+    return _land_pending(spark, root, tagged.select("path", "entity_type", "site_luid", "snapshot_hour", "status"), destination)
 
 
 def delivery_gaps(spark: SparkSession, root: str, as_of: str = "2026-03-29T00:00:00Z",

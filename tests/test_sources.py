@@ -2,7 +2,9 @@
 
 import os
 
+from auditlake.functions import values
 from auditlake.operators import lookups
+from auditlake.operators.snapshots import read_snapshot_parts
 from auditlake.sources.directory import read_directory
 from auditlake.sources.events import read_event_files, relative_paths
 
@@ -105,3 +107,20 @@ def test_read_snapshot_parts_skips_corrupt_parts_and_merges_columns(spark, tmp_d
         f.write('{"sites": [\n {"siteUUID": "s1"}\n]}')
     pages = read_pages(spark, f"{root}/reference").collect()
     assert [(p.path, p.body.count("s1")) for p in pages] == [("tenant_sites/pulled=2026-03-29T06-00-00Z/page-0.json", 1)]
+
+
+def test_parts_of_differing_types_are_read_together(spark, tmp_dir):
+    spark.sql("select 1 as n, 'a' as id").write.parquet(f"{tmp_dir}/p1")
+    spark.sql("select 5000000000 as n, 'b' as id, 1.5D as extra").write.parquet(f"{tmp_dir}/p2")
+    with open(f"{tmp_dir}/broken.parquet", "wb") as f:
+        f.write(b"PAR1 deliberately corrupted")
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(tmp_dir) for name in names if name.endswith(".parquet")]
+    found = read_snapshot_parts(spark, files, tmp_dir).collect()
+    assert sorted(r["record"] for r in found) == ['{"n":1,"id":"a"}', '{"n":5000000000,"id":"b","extra":1.5}']
+    assert {r["part_path"][:3] for r in found} == {"p1/", "p2/"}
+
+
+def test_nested_values_under_keys_with_a_quote(spark):
+    df = spark.createDataFrame([("""{"it's": {"b": 1, "a": [2]}}""",)], "line string")
+    v = values.parse_object("line")["it's"]
+    assert df.select(values.text_in_order(v, df["line"], "it's", literal=True)).first()[0] == '{"a":[2],"b":1}'
