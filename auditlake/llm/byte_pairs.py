@@ -24,7 +24,7 @@ from auditlake.llm.piece_starts import piece_starts
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 TOKEN = np.dtype("<u4")
-MAX_KNOWN_PIECES = 300_000
+MAX_KNOWN_PIECES = 250_000
 LONGEST_KNOWN = 64
 BYTES_TOGETHER = 1 << 21
 

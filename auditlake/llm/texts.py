@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
+ROWS_TOGETHER = 500  # values that are Python objects at a time
+
 # What the words of a text are separated by; bytes.split() splits at exactly these.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -27,7 +29,8 @@ def batch_function(result: str, function: Callable[[list], list]) -> Callable[[C
         arrow = to_arrow_type(kind)
 
         def run(values: pa.Array) -> pa.Array:
-            return pa.array(function(values.to_pylist()), type=arrow)
+            slices = (values.slice(first, ROWS_TOGETHER).to_pylist() for first in range(0, len(values), ROWS_TOGETHER))
+            return pa.concat_arrays([pa.array([], arrow), *(pa.array(function(rows), type=arrow) for rows in slices)])
 
         return F.arrow_udf(run, returnType=kind).asNondeterministic()(column)
 

@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
 TEXTS_TOGETHER = 64
 TOKEN = np.dtype("<u4")
