@@ -13,44 +13,38 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.times import utc_day
 from auditlake.operators.load import Table
-from auditlake.operators.sinks import write_parquet, write_parts
+from auditlake.operators.merge import merge_parts
+from auditlake.operators.sinks import write_parquet
 from auditlake.operators.timeline import timeline_rows
 
-KEY = ["site_luid", "day", "user_id"]
-
 
 def new_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The lines of files that no earlier run has counted."""
     held = table.current()
-    if held is None or not held.marks.get("counted_files"):
+    if held is None:
         return lines
     counted = table.spark.read.parquet(*(f"{table.root}/{folder}" for folder in held.marks["counted_files"]))
     return lines.join(counted, "path", "left_anti")
 
 
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("site_luid", "day", "user_id").agg(F.sum("events").alias("events"), F.max("last_run").alias("last_run"))
+
+
 def refresh(lines: DataFrame, table: Table) -> int:
     """Count the new files among ``lines`` into the table; returns the number of the run, 0 if none are new."""
     held = table.current()
     run = int(held.marks["run"]) + 1 if held else 1
     fresh = new_lines(lines, table)
-    folder = f"data/files-{run}-{table.new_name()}"
+    folder = f"data/files-{table.new_name()}"
     files = table.spark.read.parquet(write_parquet(fresh.select("path").distinct(), f"{table.root}/{folder}"))
     if files.isEmpty():
         return 0
-    counted = timeline_rows(fresh).where("not malformed and site_luid is not null and event_time is not null").groupBy(
-        "site_luid", utc_day("event_time").alias("day"), "user_id"
-    ).agg(F.count("*").alias("events"), F.lit(run).alias("last_run"))
-    added = table.spark.read.parquet(write_parquet(counted, f"{table.root}/data/counted-{run}-{table.new_name()}"))
-    days = {str(row["day"]) for row in added.select("day").distinct().collect()}
-    kept = [part for part in held.dirs if part.rpartition("day_part=")[2] not in days] if held else []
-    changed = [part for part in held.dirs if part not in kept] if held else []
-    whole = added
-    if changed:
-        whole = table.read_dirs(changed).unionByName(added).groupBy(*KEY).agg(F.sum("events").alias("events"), F.max("last_run").alias("last_run"))
-    name = f"data/{table.new_name()}"
-    write_parts(whole, f"{table.root}/{name}", {"day_part": F.col("day")})
+    counted = timeline_rows(fresh).where("not malformed and site_luid is not null and event_time is not null").select(
+        "site_luid", utc_day("event_time").alias("day"), "user_id", F.lit(1).cast("long").alias("events"), F.lit(run).alias("last_run")
+    )
     marks = {"run": run, "counted_files": [*(held.marks["counted_files"] if held else []), folder]}
-    table.commit([*kept, *(f"{name}/day_part={day}" for day in sorted(days))], whole.schema.json(), "refresh", marks, keep_previous=False)
+    merge_parts(table, _added_up(counted), F.col("day"), _added_up, marks)
     return run
 
 

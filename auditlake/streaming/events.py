@@ -1,17 +1,16 @@
 """Structured Streaming: append each landed event file's mapped rows exactly once.
 
-The source watches a lake root for new files (any depth, any extension). Each file is read
-whole (``wholetext``) and split into numbered lines, so line numbers are exact; event files
-are one hour of one type for one site, which bounds a row's size. Each micro-batch is mapped
-with the same declared mapping as the batch transform and written under a directory named
-by its batch id, so a replayed batch overwrites its own output instead of duplicating it. The
-checkpoint records which files have been processed; a stop and restart resumes from it.
-Late events are kept: nothing is filtered by event time.
+The source watches a lake root for new files (any depth, any extension). Files are read line by line, so a
+large one is split over several tasks; where line numbers are needed, they are counted within its pieces.
+Each micro-batch is mapped with the same declared mapping as the batch transform and written under a
+directory named by its batch id, so a replayed batch overwrites its own output instead of duplicating it.
+The checkpoint records which files have been processed; a stop and restart resumes from it. Late events are
+kept: nothing is filtered by event time.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,45 +19,48 @@ from pyspark.sql.streaming import StreamingQuery
 from auditlake.operators.mapping import Mapping, unify_events
 from auditlake.operators.schema import validate_event_lines
 from auditlake.operators.sinks import write_parquet
+from auditlake.sources.events import file_lines, number_lines, plain_paths, relative_paths
 
 
 def event_file_stream(spark: SparkSession, source_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``source_root`` as ``path`` (relative to the root), ``line_no``, ``line``."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
+    """Lines of new files under ``source_root``, with the file and the block of it that they come from."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(source_root)
-    prefix = re.sub(r"^file:(//)?", "", source_root.rstrip("/")) + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    path = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(path, "^" + re.escape(prefix), "")
-    return raw.select(
-        path.alias("path"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("line_no", "line"),
-    ).select("path", F.col("line_no").cast("int"), F.regexp_replace("line", "\r$", "").alias("line"))
+    return file_lines(reader.load(source_root))
 
 
-def stream_events(spark: SparkSession, source_root: str, mapping: Mapping, table_path: str, checkpoint: str,
-                  quarantine_path: str | None = None, available_now: bool = True,
+def start_batches(spark: SparkSession, source_root: str, mapping: Mapping, process: Callable[[DataFrame, int], None],
+                  checkpoint: str, quarantine_path: str | None = None, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the append job; with ``available_now`` it processes every new file and stops."""
-    lines = event_file_stream(spark, source_root, max_files_per_trigger)
+    """Run ``process`` on the lines (``path``, ``line``) and number of every batch of new files.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(unify_events(batch, mapping), f"{table_path}/batch_id={batch_id}")
+    Malformed lines of files in the mapping's scope go to ``quarantine_path`` with path and line number.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        process(relative_paths(plain_paths(batch), source_root).select("path", "line"), batch_id)
         if quarantine_path:
-            bad = validate_event_lines(batch).where(F.col("reason") == "malformed")
+            bad = validate_event_lines(relative_paths(number_lines(batch), source_root)).where(F.col("reason") == "malformed")
             write_parquet(bad, f"{quarantine_path}/batch_id={batch_id}")
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    lines = event_file_stream(spark, source_root, max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stream_events(spark: SparkSession, source_root: str, mapping: Mapping, table_path: str, checkpoint: str,
+                  quarantine_path: str | None = None, available_now: bool = True,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the append job; with ``available_now`` it processes every new file and stops."""
+
+    def append(lines: DataFrame, batch_id: int) -> None:
+        write_parquet(unify_events(lines, mapping), f"{table_path}/batch_id={batch_id}")
+
+    return start_batches(spark, source_root, mapping, append, checkpoint, quarantine_path, available_now, max_files_per_trigger)
+
+
 def read_appended(spark: SparkSession, table_path: str, mapping: Mapping) -> DataFrame:
     """The appended table: every committed batch directory, in the mapping's schema."""
     return spark.read.schema(mapping.schema_ddl).parquet(f"{table_path}/batch_id=*")
