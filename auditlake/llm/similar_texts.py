@@ -52,6 +52,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shingle, documents) for some texts at a time: how many of them hold each shingle."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for first in range(0, len(batch), TEXTS_COUNTED_TOGETHER):
             texts = batch["text"].slice(first, TEXTS_COUNTED_TOGETHER)
             held = np.concatenate([shingle_set(text.as_py()) >> _SHORT for text in texts])

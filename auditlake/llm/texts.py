@@ -29,6 +29,7 @@ def batch_function(result: str, function: Callable[[list], list]) -> Callable[[C
         arrow = to_arrow_type(kind)
 
         def run(values: pa.Array) -> pa.Array:
+            pa.default_memory_pool().release_unused()  # of the batch before: workers share the executor's memory
             slices = (values.slice(first, ROWS_TOGETHER).to_pylist() for first in range(0, len(values), ROWS_TOGETHER))
             return pa.concat_arrays([pa.array([], arrow), *(pa.array(function(rows), type=arrow) for rows in slices)])
 
