@@ -14,13 +14,13 @@ def one(spark, path, expr):
 
 
 def test_segments_are_anchored(spark):
-    p = "pod=10az/siteLuid=abc/y=2025/m=11/d=30/h=02/eventType=Login/part-0001.json"
+    p = "pod=k7nb/siteLuid=abc/y=2025/m=11/d=30/h=02/eventType=Login/part-0001.json"
     assert one(spark, p, paths.segment("path", "d")) == "30"
     assert one(spark, p, paths.segment("path", "siteLuid")) == "abc"
     assert one(spark, "pod=x/y=2025/eventType=a", paths.segment("path", "siteLuid")) is None
     assert one(spark, p, paths.type_key("path")) == "eventType"
     assert one(spark, p, paths.layout("path")) == "date_first"
-    s = "pod=10az/siteLuid=abc/eventType=Login/y=2025/m=11/d=30/h=02/part-0001.json"
+    s = "pod=k7nb/siteLuid=abc/eventType=Login/y=2025/m=11/d=30/h=02/part-0001.json"
     assert one(spark, s, paths.layout("path")) == "schema_first"
 
 
