@@ -15,7 +15,6 @@ BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose content is never text of the page.
-UNREAD = frozenset("script style noscript template title textarea iframe svg math head option".split())
 _RAW = frozenset("script style noscript template title textarea iframe svg math".split())
 _EMPTY = frozenset("hr br img input meta link area base col embed source track wbr".split())
 # An open element that a new one ends, and the elements that it can't be ended through.

@@ -21,7 +21,6 @@ from auditlake.session import run_folder
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
-ORDER_PARTS = 4096
 
 Members = tuple[str | None, ...]
 
