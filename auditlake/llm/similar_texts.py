@@ -22,7 +22,7 @@ from auditlake.llm.texts import text_function, words
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-COMMON = 32  # documents that hold a common shingle, at least
+COMMON = 8  # documents that a common shingle is counted in, at least
 MOST_COMMON_KEPT = 1 << 20
 LONGEST_NEED = 4
 CHANCE_MEETINGS = 8  # other texts that share a few uncommon shingles with a text, roughly
@@ -30,7 +30,7 @@ COMPARISON_COST = 16  # postings that could be made in the time of one compariso
 
 _SHORT = np.uint64(16)  # bits dropped from a hash where a rare mix-up only costs a comparison
 FLAG_BITS = 1 << 25
-TEXTS_COUNTED_TOGETHER = 1000
+SHINGLES_COUNTED_TOGETHER = 2_000_000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -49,26 +49,38 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(range_hashes(joined, first, end))
 
 
-def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shingle, documents) for some texts at a time: how many of them hold each shingle."""
+def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, documents): how many of some neighbouring texts hold each shingle, if more than one does."""
+    held, size = [], 0
+
+    def repeated() -> pa.RecordBatch:
+        shingles, documents = np.unique(np.concatenate(held), return_counts=True)
+        again = documents > 1
+        counts = [pa.array(column[again].astype(np.int64)) for column in (shingles, documents)]
+        return pa.RecordBatch.from_arrays(counts, ["shingle", "documents"])
+
     for batch in batches:
         pa.default_memory_pool().release_unused()
-        for first in range(0, len(batch), TEXTS_COUNTED_TOGETHER):
-            texts = batch["text"].slice(first, TEXTS_COUNTED_TOGETHER)
-            held = np.concatenate([shingle_set(text.as_py()) >> _SHORT for text in texts])
-            counts = [pa.array(column.astype(np.int64)) for column in np.unique(held, return_counts=True)]
-            yield pa.RecordBatch.from_arrays(counts, ["shingle", "documents"])
+        for text in batch["text"]:
+            held.append(shingle_set(text.as_py()) >> _SHORT)
+            size += len(held[-1])
+            if size >= SHINGLES_COUNTED_TOGETHER:
+                yield repeated()
+                held, size = [], 0
+    if held:
+        yield repeated()
 
 
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of shingles that many documents hold, sorted, and how often each doubles.
 
-    They only set the order of shingles, on which no result depends. At most
-    ``MOST_COMMON_KEPT`` of the commonest are kept, so that every task can have them; a level that
-    doesn't fit is left out whole.
+    They only set the order of shingles, on which no result depends. So a shingle counts where several
+    of some thousand neighbouring texts hold it, as those of common ones do, and the many that stand
+    in one of them alone needn't be moved. At most ``MOST_COMMON_KEPT`` of the commonest are kept, so
+    that every task can have them; a level that doesn't fit is left out whole.
     """
     counts = (
-        docs.select("text").mapInArrow(_count_shingles, "shingle long, documents long")
+        docs.select("text").mapInArrow(_repeated_shingles, "shingle long, documents long")
         .repartition("shingle")  # counted already where they were made; a second map there would only take memory
         .groupBy("shingle").agg(F.sum("documents").alias("count"))
     )
