@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.components import components, stored
@@ -202,23 +202,19 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     copies = stored(_copies(signed), "copies")
     texts = signed.join(copies.select(F.col("b").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_anti")
     postings = texts.select("doc_id", F.col("n").cast("int"), "need", F.posexplode("prefix").alias("place", "shingle"))
-    ends = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = stored(postings.join(ends.where("low < high").select("shingle"), "shingle"), "shared-shingles")
-
-    leads = shared.groupBy("shingle").agg(
-        F.min(F.struct((F.col("place") / F.col("n")).alias("early"), "doc_id", "n", "need", "place")).alias("lead")
-    )
-    to_lead = _worth_comparing(shared, leads.select("shingle", "lead.*"), F.col("one.doc_id") != F.col("two.doc_id"))
-    first = stored(to_lead, "first-pairs")
+    shared = stored(_with_leads(postings), "shared-shingles")
+    met = shared.select(_posting().alias("one"), F.col("lead").alias("two")).where("one.doc_id != two.doc_id")
+    first = stored(_worth_comparing(met), "first-pairs")
     links = _similar(first, docs).union(copies.select("a", "b"))
     groups = components(links)
 
     grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        shared["*"], F.coalesce("component", "doc_id").alias("grp")
+        "shingle", _posting().alias("posting"), F.coalesce("component", "doc_id").alias("grp")
     )
     mixed = grouped.groupBy("shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
     open_ = stored(grouped.join(mixed.select("shingle"), "shingle"), "open-shingles")
-    across = _worth_comparing(open_, open_, F.col("one.grp") < F.col("two.grp"))
+    low, high = (open_.select("shingle", F.col("posting").alias(side), F.col("grp").alias(f"grp_{side}")) for side in ("one", "two"))
+    across = _worth_comparing(low.join(high, "shingle").where("grp_one < grp_two"))
     more = _similar(across.join(first, ["a", "b"], "left_anti"), docs)
     groups = components(links.union(more))
     return signed.select("doc_id", F.col("n").alias("n_shingles")).join(
@@ -233,29 +229,45 @@ def _copies(signed: DataFrame) -> DataFrame:
     return sets.join(first, "digest").where("a < b").select("digest", "a", "b")
 
 
-def _worth_comparing(ones: DataFrame, twos: DataFrame, wanted: Column) -> DataFrame:
+def _posting() -> Column:
+    return F.struct("doc_id", "n", "need", "place")
+
+
+def _with_leads(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that two or more have, each with its shingle's lead: the earliest posting.
+
+    Postings are moved once for this. Those of one shingle are read in order, from disk where they are many.
+    """
+    in_order = Window.partitionBy("shingle").orderBy(F.col("place") / F.col("n"), "doc_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbour = F.coalesce(F.lag("doc_id").over(in_order), F.lead("doc_id").over(in_order))
+    moved = postings.repartition("shingle")  # before the columns that the order needs are made, so as to move less
+    led = moved.select("*", F.first(_posting()).over(so_far).alias("lead"), neighbour.alias("neighbour"))
+    return led.where("neighbour is not null").drop("neighbour")
+
+
+def _worth_comparing(meetings: DataFrame) -> DataFrame:
     """Pairs (a, b), smaller id first, that share enough of their prefixes to be similar.
 
-    Both tables hold (shingle, doc_id, n, need, place). All shingles have one order, so what two
-    texts share from a shingle on is no more than what either has left. Similar texts therefore
-    have their first shared shingle early in both, and the next ones hardly later; shingles
-    shared further back, as by texts with much of their own around a common part, don't count.
+    ``meetings`` holds the postings ``one`` and ``two`` of a shingle that two texts share. All shingles
+    have one order, so what two texts share from a shingle on is no more than what either has left.
+    Similar texts therefore have their first shared shingle early in both, and the next ones hardly
+    later; shingles shared further back, as by texts with much of their own around a common part,
+    don't count.
     """
-    one, two = ones.alias("one"), twos.alias("two")
     left = F.least(F.expr("one.n - one.place"), F.expr("two.n - two.place"))
     need = F.least("one.need", "two.need")
 
     def reaches(overlap: Column) -> Column:
         return (100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * F.expr("one.n + two.n")
 
-    same = F.col("one.shingle") == F.col("two.shingle")
-    meetings = one.join(two, same & wanted & reaches(left + need - 1)).select(
+    counted = meetings.where(reaches(left + need - 1)).select(
         F.least("one.doc_id", "two.doc_id").alias("a"),
         F.greatest("one.doc_id", "two.doc_id").alias("b"),
         need.alias("need"),
         reaches(left).alias("early"),
     )
-    pairs = meetings.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("need").alias("need"), F.max("early").alias("early"))
+    pairs = counted.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("need").alias("need"), F.max("early").alias("early"))
     return pairs.where("early and common >= need").select("a", "b")
 
 
