@@ -4,7 +4,7 @@ import os
 
 from auditlake.operators import presets
 from auditlake.operators.load import Table
-from auditlake.streaming.events import read_appended, stream_events
+from auditlake.streaming.events import read_appended, start_batches, stream_events
 from auditlake.streaming.permissions import current_permissions, stream_permissions
 
 
@@ -56,6 +56,20 @@ def test_a_file_of_several_splits_is_read_by_several_tasks_with_exact_line_numbe
     assert {row.path for row in bad} == {"eventType=background_job/big.txt"}
 
 
+def test_many_small_files_share_tasks_and_only_lines_in_scope_come(spark, tmp_dir):
+    for n in range(300):
+        write(f"{tmp_dir}/lake/d={n}/eventType=background_job/f.txt", f'{{"jobLuid":"j{n}"}}\n')
+        write(f"{tmp_dir}/lake/d={n}/eventType=View/f.txt", '{"siteId":"s"}\n')
+    seen = []
+
+    def count(lines, batch_id):
+        seen.append((lines.rdd.getNumPartitions(), lines.count()))
+
+    start_batches(spark, f"{tmp_dir}/lake", presets.background_jobs(), count, f"{tmp_dir}/ck").awaitTermination()
+    (parts, rows), = seen
+    assert rows == 300 and parts <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_a_late_grant_does_not_undo_a_newer_withdrawal(spark, tmp_dir):
     def change(day, granted, who, actor="a"):
         return (f'{{"eventTime":"2026-01-{day:02d}T00:00:00Z","granted":{granted},"siteLuid":"s","objLuid":"o",'
