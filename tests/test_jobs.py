@@ -3,7 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
-from auditlake.operators import jobs
+from auditlake.operators import jobs, presets
+from auditlake.operators.mapping import unify_events
 
 T0 = datetime(2026, 3, 1, 0, 0, 0)
 SCHEMA = ("jobLuid string, eventTime timestamp, eventState string, jobType string, objType string, "
@@ -112,3 +113,14 @@ def test_streaks_of_failures(spark):
     got = {r["task_id"]: tuple(r)[1:] for r in jobs.failing_tasks(jobs.job_facts(spark.createDataFrame(rows, SCHEMA))).collect()}
     at = lambda minutes: T0 + timedelta(minutes=minutes)
     assert got == {1: (2, at(2), at(1), "new"), 2: (1, at(1), None, "never"), 4: (1, at(5), at(5), None)}
+
+
+def test_facts_come_from_their_own_columns_alone(spark):
+    lines = spark.createDataFrame([
+        ("eventType=background_job/a.txt", '{"eventTime":"2026-03-01T00:00:00Z","jobLuid":"A","eventState":"Failed","notes":"n","taskId":7,"podName":"p"}'),
+        ("eventType=bridge_job/b.txt", '{"eventTime":"2026-03-02T00:00:00Z","jobLuid":"B","eventState":"Success","jobType":"RefreshExtracts"}'),
+    ], "path string, line string")
+    whole = unify_events(lines, presets.background_jobs())
+    needed = unify_events(lines, presets.background_jobs().only(jobs.FACT_COLUMNS))
+    assert sorted(needed.columns) == sorted(jobs.FACT_COLUMNS)
+    assert sorted(jobs.job_facts(needed).collect()) == sorted(jobs.job_facts(whole).collect())
