@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.operators import usage
+from auditlake.operators import presets, usage
+from auditlake.operators.mapping import unify_events
 from auditlake.operators.sinks import write_parquet
 from auditlake.plans import events, lookups, snapshots
 from auditlake.session import run_folder
@@ -46,7 +47,8 @@ def audit_table_joins(spark: SparkSession, root: str) -> DataFrame:
 
 def data_age_at_view(spark: SparkSession, root: str) -> DataFrame:
     """How old each workbook's data was when it was viewed."""
-    return usage.data_age_at_view(events.written_job_facts(spark, root), events.view_requests_table(spark, root))
+    views = unify_events(events.event_lines(spark, root), presets.view_requests().only(["eventTime", "workbookLuid"]))
+    return usage.data_age_at_view(events.written_job_facts(spark, root), views)
 
 
 def project_storage(spark: SparkSession, root: str) -> DataFrame:
