@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from auditlake.functions import values
+from auditlake.sources.tables import read_spread
 
 P = "pod=p/siteLuid=s/y=2026/m=03/d=01/h=00/eventType=t/f.txt"
 
@@ -76,3 +77,14 @@ def test_parse_object_rejects_non_objects(spark):
     rows = [('{"a": 1}',), ('[1]',), ('"s"',), ('{"a": ',), ('{"a": 1} tail',), ('   ',), ('{"a": 1, "a": 2}',)]
     df = spark.createDataFrame(rows, "line string").select(values.parse_object("line").isNotNull().alias("ok"))
     assert [r.ok for r in df.collect()] == [True, False, False, False, False, False, True]
+
+
+def test_whole_numbers_in_text_may_have_white_space_but_no_control_characters(spark):
+    assert typed_values(spark, '{"a": "\\t7\\n"}', "a", "int64") == 7
+    assert typed_values(spark, '{"a": "\\u00017"}', "a", "int64") is None
+
+
+def test_wide_typing_fits_methods_that_the_jvm_compiles(spark, tmp_path):
+    spark.createDataFrame([(P, 1, "{}")], "path string, line_no int, line string").write.parquet(f"{tmp_path}/event_lines.parquet")
+    read_spread(spark, str(tmp_path), "event_lines")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
