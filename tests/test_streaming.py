@@ -1,6 +1,7 @@
 """The streaming append job survives a stop and restart without losing or repeating files."""
 
 import os
+import time
 
 from auditlake.operators import presets
 from auditlake.operators.load import Table
@@ -70,6 +71,21 @@ def test_many_small_files_share_tasks_and_only_lines_in_scope_come(spark, tmp_di
     assert rows == 300 and parts <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_malformed_lines_are_written_while_the_batch_is_processed(spark, tmp_dir):
+    write(f"{tmp_dir}/lake/eventType=background_job/f.txt", '{"jobLuid":"a"}\n{"bad":\n')  # made up, one line truncated
+    seen = []
+
+    def wait_for_quarantine(lines, batch_id):
+        until = time.monotonic() + 30
+        while not seen and time.monotonic() < until:
+            seen.extend(name for name in os.listdir(tmp_dir) if name == "q")
+            time.sleep(0.05)
+
+    start_batches(spark, f"{tmp_dir}/lake", presets.background_jobs(), wait_for_quarantine, f"{tmp_dir}/ck", f"{tmp_dir}/q").awaitTermination()
+    assert seen == ["q"]
+    assert [row.line_no for row in spark.read.parquet(f"{tmp_dir}/q/batch_id=*").collect()] == [1]
+
+
 def test_a_late_grant_does_not_undo_a_newer_withdrawal(spark, tmp_dir):
     def change(day, granted, who, actor="a"):
         return (f'{{"eventTime":"2026-01-{day:02d}T00:00:00Z","granted":{granted},"siteLuid":"s","objLuid":"o",'
