@@ -112,4 +112,4 @@ UNION ALL
   FROM (SELECT arg_max(mark_value, recorded_at) AS v FROM load_marks
         WHERE table_key = 'activity.background_jobs' AND mark_kind = 'increment_mark')
 )
-SELECT eventTime, eventType, jobLuid, eventState, jobId FROM t WHERE eventTime > (SELECT m FROM mark)
+SELECT * FROM t WHERE eventTime > (SELECT m FROM mark)

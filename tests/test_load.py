@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake.operators import load
+from auditlake.operators import load, presets
+from auditlake.plans import loads
 
 
 def table(spark, tmp_dir, key="s.t"):
@@ -93,3 +94,16 @@ def test_new_rows_filter_pushes_down(spark, tmp_dir):
     assert [r.id for r in rows.collect()] == [2]
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(ts" in plan
+
+
+def test_the_append_load_returns_new_rows_with_every_column_of_the_source(spark, tmp_path):
+    path = "pod=p/siteLuid=s/y=2026/m=03/d=01/h=00/eventType=background_job/f.txt"
+    # Made-up job events, one before and one after the mark.
+    lines = [(path, n, f'{{"eventTime":"2026-03-{day}T00:00:00Z","jobLuid":"j{day}","podName":"p"}}') for n, day in enumerate((14, 16))]
+    spark.createDataFrame(lines, "path string, line_no int, line string").write.parquet(f"{tmp_path}/event_lines.parquet")
+    marks = [("activity.background_jobs", "increment_mark", "2026-03-15T00:00:00Z", "2026-03-15T01:00:00Z")]
+    spark.createDataFrame(marks, "table_key string, mark_kind string, mark_value string, recorded_at string").write.parquet(
+        f"{tmp_path}/load_marks.parquet")
+    new = loads.load_events_append(spark, str(tmp_path))
+    assert new.columns == [name for name, _ in presets.background_jobs().columns]
+    assert [(row.jobLuid, row.podName) for row in new.collect()] == [("j16", "p")]
