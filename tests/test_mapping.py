@@ -100,6 +100,18 @@ def test_fractional_numbers_keep_their_written_form_as_text(spark):
     row = unify_events(lines, typed).collect()[0]
     assert (row.f, row.i) == (1.0, 1)
 
+
+def test_values_with_the_same_text_are_typed_by_their_json_kind(spark):
+    # Made-up lines; the last one is malformed, as its nested object repeats a key.
+    lines = lines_df(spark, [(f"{D}/eventType=A/a.txt", line) for line in (
+        '{"i": 3.7, "d": true, "b": 2.5, "s": NaN, "n": {"k": 7}}', '{"i": "3.7", "d": "true", "b": "2.5", "s": "\\"NaN\\"", "n": "{\\"k\\": 7}"}',
+        '{"i": " 12 ", "d": "1e3", "b": "Yes", "s": "x"}', '{"i": true, "n": {"k": 1, "k": 2}}')])
+    columns = (("i", "int"), ("d", "float"), ("b", "bool"), ("s", "string"), ("nk", "int"))
+    m = Mapping("m", columns, (Input("A", "eventType=A", "*", {"i": "i", "d": "d", "b": "b", "s": "s", "nk": "n.k"}),))
+    assert sorted(map(tuple, unify_events(lines, m).collect()), key=str) == sorted([
+        (3, 1.0, True, "NaN", 7), (None, None, None, '"NaN"', None), (12, 1000.0, True, "x", None)], key=str)
+
+
 def test_quarantine_report_matches_per_mapping_validation(spark):
     from pyspark.sql import functions as F
 

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from auditlake.functions import values
+from auditlake.functions.barrier import settled_column
 from auditlake.sources.tables import read_spread
 
 P = "pod=p/siteLuid=s/y=2026/m=03/d=01/h=00/eventType=t/f.txt"
@@ -79,6 +80,12 @@ def test_parse_object_rejects_non_objects(spark):
     assert [r.ok for r in df.collect()] == [True, False, False, False, False, False, True]
 
 
+def test_a_generator_parses_each_line_once(spark):
+    df = spark.createDataFrame([('{"a": 1}',)], "line string")
+    parsed = df.select(settled_column(values.parse_object("line"), "raw"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+
+
 def test_whole_numbers_in_text_may_have_white_space_but_no_control_characters(spark):
     assert typed_values(spark, '{"a": "\\t7\\n"}', "a", "int64") == 7
     assert typed_values(spark, '{"a": "\\u00017"}', "a", "int64") is None
