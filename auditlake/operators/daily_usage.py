@@ -18,13 +18,24 @@ from auditlake.operators.sinks import write_parquet
 from auditlake.operators.timeline import timeline_rows
 
 
-def new_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines of files that no earlier run has counted."""
-    held = table.current()
+def new_files(lines: DataFrame, table: Table) -> DataFrame:
+    """The paths of files that no earlier run has counted."""
+    files, held = lines.select("path").distinct(), table.current()
     if held is None:
-        return lines
+        return files
     counted = table.spark.read.parquet(*(f"{table.root}/{folder}" for folder in held.marks["counted_files"]))
-    return lines.join(counted, "path", "left_anti")
+    return files.join(counted, "path", "left_anti")
+
+
+def rows_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The timeline rows of some files, without moving the raw lines, which are long.
+
+    Lines are chosen by a hash of their path, eight bytes a file that every task gets. Paths themselves are
+    only compared once a line has become a few short columns.
+    """
+    key = F.xxhash64("path")
+    chosen = lines.join(F.broadcast(files.select(key.alias("file"))), key == F.col("file"), "left_semi")
+    return timeline_rows(chosen).select("path", "site_luid", "event_time", "user_id", "malformed").join(files, "path", "left_semi")
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
@@ -35,12 +46,11 @@ def refresh(lines: DataFrame, table: Table) -> int:
     """Count the new files among ``lines`` into the table; returns the number of the run, 0 if none are new."""
     held = table.current()
     run = int(held.marks["run"]) + 1 if held else 1
-    fresh = new_lines(lines, table)
     folder = f"data/files-{table.new_name()}"
-    files = table.spark.read.parquet(write_parquet(fresh.select("path").distinct(), f"{table.root}/{folder}"))
+    files = table.spark.read.parquet(write_parquet(new_files(lines, table), f"{table.root}/{folder}"))
     if files.isEmpty():
         return 0
-    counted = timeline_rows(fresh).where("not malformed and site_luid is not null and event_time is not null").select(
+    counted = (rows_of(lines, files) if held else timeline_rows(lines)).where("not malformed and site_luid is not null and event_time is not null").select(
         "site_luid", utc_day("event_time").alias("day"), "user_id", F.lit(1).cast("long").alias("events"), F.lit(run).alias("last_run")
     )
     marks = {"run": run, "counted_files": [*(held.marks["counted_files"] if held else []), folder]}

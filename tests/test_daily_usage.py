@@ -35,3 +35,17 @@ def test_late_files_add_to_their_day_and_others_stay(spark, tmp_dir, monkeypatch
     assert usage(table) == {1: (4, 2, 2), 2: (2, 1, 1), 3: (1, 1, 2)}
     assert untouched[0] in table.current().dirs
     assert daily_usage.refresh(lines(spark, *late), table) == 0
+
+
+def test_raw_lines_are_not_moved_to_find_those_of_new_files(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "{}"), (2, "b", 1, "{}")], "line_id long, path string, line_no int, line string")
+    files = lines.where("path = 'b'").select("path")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more files than Spark would send to all tasks by itself
+    try:
+        rows = daily_usage.rows_of(lines, files)
+        assert [row.path for row in rows.collect()] == ["b"]
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.index("SortMergeJoin") < plan.index("from_json") < plan.index("BroadcastHashJoin")
