@@ -8,7 +8,9 @@ prefix and in return needs more shared shingles before its full set is compared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -49,6 +51,12 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(range_hashes(joined, first, end))
 
 
+@lru_cache(maxsize=16)  # pairs come sorted by one of their texts
+def _unpacked_set(packed: bytes) -> np.ndarray:
+    """The shingle set of a compressed text."""
+    return shingle_set(zlib.decompress(packed).decode())
+
+
 def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shingle, documents): how many of some neighbouring texts hold each shingle, if more than one does."""
     held, size = [], 0
@@ -154,7 +162,8 @@ def _flags(ids: DataFrame) -> np.ndarray:
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap enough.
 
-    Sets are made only for documents in pairs, told by a flag, so no other text is moved.
+    Only texts of documents in pairs are moved, told by a flag. They go compressed, which takes about a third
+    of the space of their shingle sets; the sets are made where two texts meet.
     """
     pairs = stored(pairs.select("a", "b"), "pairs")
     flags = _flags(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
@@ -162,12 +171,12 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def wanted(slots: pa.Array, texts: pa.Array) -> pa.Array:
         slots = slots.to_numpy(zero_copy_only=False)
         wanted = flags[slots // 32] >> (slots % 32).astype(np.uint32) & 1
-        sets = [shingle_set(texts[i].as_py()).tobytes() if flag else None for i, flag in enumerate(wanted)]
-        return pa.array(sets, pa.binary())
+        packed = [zlib.compress((texts[i].as_py() or "").encode()) if flag else None for i, flag in enumerate(wanted)]
+        return pa.array(packed, pa.binary())
 
     def overlap_enough(left: pa.Array, right: pa.Array) -> pa.Array:
         def enough(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            a, b = _unpacked_set(a), _unpacked_set(b)
             both = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * both >= SIMILAR_PERCENT * (len(a) + len(b) - both)
 
@@ -175,10 +184,10 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FLAG_BITS))
     make = F.arrow_udf(wanted, returnType="binary").asNondeterministic()
-    sets = docs.select("doc_id", make(slot, "text").alias("shingles")).where("shingles is not null")
-    sets = stored(sets, "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+    texts = docs.select("doc_id", make(slot, "text").alias("packed")).where("packed is not null")
+    texts = stored(texts, "texts-to-compare")
+    left = texts.select(F.col("doc_id").alias("a"), F.col("packed").alias("left"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("packed").alias("right"))
     compare = F.arrow_udf(overlap_enough, returnType="boolean").asNondeterministic()
     both = pairs.join(left, "a").join(right, "b").select("a", "b", compare("left", "right").alias("similar"))
     return stored(both.where("similar").select("a", "b").distinct(), "links")
@@ -200,8 +209,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     signed = _signatures(docs)
     copies = stored(_copies(signed), "copies")
-    texts = signed.join(copies.select(F.col("b").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_anti")
+    texts = _without_copies(signed, copies)
     postings = texts.select("doc_id", F.col("n").cast("int"), "need", F.posexplode("prefix").alias("place", "shingle"))
+    postings = postings.select("shingle", "place", "doc_id", "n", "need")  # what differs most side by side compresses best
     shared = stored(_with_leads(postings), "shared-shingles")
     met = shared.select(_posting().alias("one"), F.col("lead").alias("two")).where("one.doc_id != two.doc_id")
     first = stored(_worth_comparing(met), "first-pairs")
@@ -229,6 +239,21 @@ def _copies(signed: DataFrame) -> DataFrame:
     return sets.join(first, "digest").where("a < b").select("digest", "a", "b")
 
 
+def _without_copies(signed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The signatures of all documents but copies. Only those that a flag tells may be copies are moved to find out."""
+    again = copies.select(F.col("b").alias("doc_id"), "digest")
+    flags = _flags(again)
+
+    def flagged(slots: pa.Array) -> pa.Array:
+        slots = slots.to_numpy(zero_copy_only=False)
+        return pa.array((flags[slots // 32] >> (slots % 32).astype(np.uint32) & 1).astype(bool))
+
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FLAG_BITS))
+    told = signed.select("*", F.arrow_udf(flagged, returnType="boolean").asNondeterministic()(slot).alias("flagged"))
+    alone, unsure = told.where("not flagged").drop("flagged"), told.where("flagged").drop("flagged")
+    return alone.unionByName(unsure.join(again, ["doc_id", "digest"], "left_anti"))
+
+
 def _posting() -> Column:
     return F.struct("doc_id", "n", "need", "place")
 

@@ -69,6 +69,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups(numbered).values()))
 
 
+def test_texts_are_moved_in_less_space_than_their_shingle_sets(spark, monkeypatch):
+    """Hashes don't compress, so whole sets would take most of the disk that the comparison needs."""
+    draw, tables = random.Random(4), []
+    base = [draw.choice(["river", "stone", "harbour", "window", "letter", "garden"]) for _ in range(600)]
+    rows = [(i, " ".join(base[:i] + ["own"] + base[i:])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = st.stored
+    monkeypatch.setattr(st, "stored", lambda table, name: tables.append(stored(table, name)) or tables[-1])
+    assert {r["component_id"] for r in st.similar_texts(docs).collect()} == {0}
+    moved = [t for t in tables if t.columns[0] == "doc_id" and len(t.columns) == 2 and t.dtypes[1][1] == "binary"]
+    size = sum(t.selectExpr(f"coalesce(sum(length({t.columns[1]})), 0)").collect()[0][0] for t in moved)
+    assert 0 < size < 4 * sum(len(st.shingle_set(text)) for _, text in rows)
+
+
 def test_common_shingles_lengthen_the_prefix():
     sets = np.sort(np.random.default_rng(1).integers(0, 2**62, 100, np.uint64))
     common = sets >> np.uint64(16)
