@@ -160,3 +160,10 @@ def test_quarantine_report_on_lake_tables(spark, data_dir, folder):
         bad = validate_event_lines(events.scoped_lines(lines, m)).where(F.col("reason") == "malformed")
         want += [(name, r.path, r.line_no) for r in bad.collect()]
     assert got == sorted(want)
+
+
+def test_a_path_is_matched_and_a_line_parsed_once(spark):
+    """A filter before the parse would match every line's path a second time."""
+    rows = unify_events(lines_df(spark, [("eventType=Login/a.txt", "{}")]), presets.logins())
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(path") == 1 and plan.count("MapType(StringType,StringType") == 1

@@ -95,3 +95,11 @@ def test_wide_typing_fits_methods_that_the_jvm_compiles(spark, tmp_path):
     spark.createDataFrame([(P, 1, "{}")], "path string, line_no int, line string").write.parquet(f"{tmp_path}/event_lines.parquet")
     read_spread(spark, str(tmp_path), "event_lines")
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_blank_lines_and_braces_after_the_first_character(spark):
+    rows = [("", True, False), (" \t\x0b\r\n", True, False), (" \u2028", True, False), ("\u2028 ", False, False), ("é", False, False),
+            ("{}", False, False), ('{"é": {}}', False, True), (None, None, None)]
+    df = spark.createDataFrame(rows, "line string, blank boolean, nested boolean")
+    found = df.select("blank", "nested", values.is_blank("line").alias("b"), values.has_nested_object("line").alias("n")).collect()
+    assert all((r["b"], r["n"]) == (r["blank"], r["nested"]) for r in found)
